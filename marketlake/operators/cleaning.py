@@ -133,6 +133,10 @@ def repaired_orders(shop_orders: DataFrame) -> DataFrame:
     return fix_inverted_time(filled, "order_purchase_timestamp", "order_approved_at", gap)
 
 
+# Decimal places kept when summing coordinates exactly; degrees need at most 15.
+COORD_SCALE = 18
+
+
 def zip_centroids(
     geolocation: DataFrame,
     zip_col: str = "geolocation_zip_code_prefix",
@@ -148,13 +152,21 @@ def zip_centroids(
     (prefix, city, state) spelling, which map-side combining shrinks to a few rows per
     prefix even when one prefix holds a large share of the points; the string minimum is
     then taken over that small result.
+
+    Coordinates are summed exactly as decimals (each double by its shortest decimal text,
+    as a CSV export prints it) and divided once, so the mean does not depend on how the
+    points are partitioned or in which order partial sums merge.
     """
+    exact = f"decimal(38,{COORD_SCALE})"
     spellings = geolocation.groupBy(zip_col, city, state).agg(
-        F.sum(lat).alias("_lat_sum"), F.sum(lng).alias("_lng_sum"), F.count(F.lit(1)).alias("_n")
+        F.sum(F.col(lat).cast(exact)).alias("_lat_sum"),
+        F.sum(F.col(lng).cast(exact)).alias("_lng_sum"),
+        F.count(F.lit(1)).alias("_n"),
     )
+    n = F.sum("_n")
     merged = spellings.groupBy(zip_col).agg(
-        (F.sum("_lat_sum") / F.sum("_n")).alias(lat),
-        (F.sum("_lng_sum") / F.sum("_n")).alias(lng),
+        (F.sum("_lat_sum") / n).cast(exact).cast("double").alias(lat),
+        (F.sum("_lng_sum") / n).cast(exact).cast("double").alias(lng),
         F.min(F.struct(F.col(city).alias("c"), F.col(state).alias("s"))).alias("_place"),
     )
     return merged.select(

@@ -243,36 +243,40 @@ def _seller_revenue(products_sellers_mart: DataFrame) -> DataFrame:
     )
 
 
-_CATEGORY_ORDER = (F.desc("CA"), F.asc_nulls_first("product_category_name_english"))
-_SELLER_ORDER = (
-    F.desc("CA"),
-    F.asc_nulls_first("seller_id"),
-    F.asc_nulls_first("seller_city"),
-    F.asc_nulls_first("seller_state"),
-)
+def _category_order() -> tuple[Column, ...]:
+    return (F.desc("CA"), F.asc_nulls_first("product_category_name_english"))
+
+
+def _seller_order() -> tuple[Column, ...]:
+    return (
+        F.desc("CA"),
+        F.asc_nulls_first("seller_id"),
+        F.asc_nulls_first("seller_city"),
+        F.asc_nulls_first("seller_state"),
+    )
 
 
 def top_categories(products_sellers_mart: DataFrame, n: int = 10) -> DataFrame:
     """The n English categories (null is one) with the largest item revenue; ties by name
     with null first, also at the cut."""
-    return _category_revenue(products_sellers_mart).orderBy(*_CATEGORY_ORDER).limit(n)
+    return _category_revenue(products_sellers_mart).orderBy(*_category_order()).limit(n)
 
 
 def top_sellers(products_sellers_mart: DataFrame, n: int = 10) -> DataFrame:
     """The n sellers with the largest item revenue; ties by seller id, also at the cut."""
-    return _seller_revenue(products_sellers_mart).orderBy(*_SELLER_ORDER).limit(n)
+    return _seller_revenue(products_sellers_mart).orderBy(*_seller_order()).limit(n)
 
 
 def top_categories_share(products_sellers_mart: DataFrame, n: int = 10) -> DataFrame:
     """Top n categories with their share of all item revenue (not of the top n)."""
     grouped = _category_revenue(products_sellers_mart)
-    return with_share(grouped, "CA").orderBy(*_CATEGORY_ORDER).limit(n)
+    return with_share(grouped, "CA").orderBy(*_category_order()).limit(n)
 
 
 def top_sellers_share(products_sellers_mart: DataFrame, n: int = 10) -> DataFrame:
     """Top n sellers with their share of the revenue of all sellers."""
     grouped = _seller_revenue(products_sellers_mart)
-    return with_share(grouped, "CA").orderBy(*_SELLER_ORDER).limit(n)
+    return with_share(grouped, "CA").orderBy(*_seller_order()).limit(n)
 
 
 def headline_kpis(

@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,21 +56,48 @@ def write_layer(
     return run_id
 
 
-def latest_run(spark: SparkSession, lake_root: str, layer: str) -> str:
-    """Id of the latest committed run of a layer; raises if the layer was never written."""
-    commits = spark.read.schema("run_id string, tables string").json(
-        f"{_layer_root(lake_root, layer)}/_commits/*"
-    )
-    row = commits.agg(F.max("run_id").alias("run_id")).first()
-    if row is None or row["run_id"] is None:
-        raise FileNotFoundError(f"no committed run of layer {layer!r} under {lake_root}")
-    return row["run_id"]
+def _commits(spark: SparkSession, lake_root: str, layer: str) -> list[tuple[str, list[str]]]:
+    """(run_id, tables) of every committed run of a layer, oldest first. One small row per
+    run, so this is metadata, not data."""
+    try:
+        commits = spark.read.schema("run_id string, tables string").json(
+            f"{_layer_root(lake_root, layer)}/_commits/*"
+        )
+    except AnalysisException:
+        return []
+    rows = commits.select("run_id", "tables").collect()
+    return sorted((r["run_id"], r["tables"].split(",")) for r in rows if r["run_id"])
+
+
+def has_table(spark: SparkSession, lake_root: str, layer: str, table: str) -> bool:
+    """Whether any committed run of the layer holds the table."""
+    return any(table in tables for _, tables in _commits(spark, lake_root, layer))
+
+
+def latest_run(spark: SparkSession, lake_root: str, layer: str, table: str | None = None) -> str:
+    """Id of the latest committed run of a layer, or of the latest one holding `table`."""
+    runs = [run for run, tables in _commits(spark, lake_root, layer) if table is None or table in tables]
+    if not runs:
+        what = f"table {table!r} of layer {layer!r}" if table else f"layer {layer!r}"
+        raise FileNotFoundError(f"no committed run of {what} under {lake_root}")
+    return runs[-1]
 
 
 def read_layer(
     spark: SparkSession, lake_root: str, layer: str, names: Iterable[str], run_id: str | None = None
 ) -> dict[str, DataFrame]:
-    """Lazy DataFrames for the named tables of a layer's latest committed run."""
-    run_id = run_id or latest_run(spark, lake_root, layer)
+    """Lazy DataFrames for the named tables of a layer: each from the latest committed run
+    holding it, or from `run_id` when given."""
     root = _layer_root(lake_root, layer)
-    return {name: spark.read.parquet(f"{root}/{run_id}/{name}") for name in names}
+    names = list(names)
+    if run_id is None:
+        commits = _commits(spark, lake_root, layer)
+        chosen = {}
+        for name in names:
+            runs = [run for run, tables in commits if name in tables]
+            if not runs:
+                raise FileNotFoundError(f"no committed run of table {name!r} of layer {layer!r} under {lake_root}")
+            chosen[name] = runs[-1]
+    else:
+        chosen = {name: run_id for name in names}
+    return {name: spark.read.parquet(f"{root}/{chosen[name]}/{name}") for name in names}
