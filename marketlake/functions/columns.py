@@ -24,8 +24,9 @@ def to_money(c: str | Column) -> Column:
 
 
 def month_year(ts: str | Column = "order_purchase_timestamp") -> Column:
-    """Purchase month as 'yyyy-MM'. Timestamps carry no zone, so this is the UTC month."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    """Purchase month as 'yyyy-MM', read from the zone-free timestamp's own text, so the
+    session time zone never shifts a purchase into another month."""
+    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 7)
 
 
 def year_of_month(month: str | Column = "month_year") -> Column:
@@ -34,14 +35,16 @@ def year_of_month(month: str | Column = "month_year") -> Column:
 
 
 def is_delivered(status: str | Column = "order_status") -> Column:
-    """Exactly 'delivered': case and spaces count, null is no status (never true)."""
-    return F.coalesce(_col(status) == F.lit(DELIVERED), F.lit(False))
+    """Exactly 'delivered': case and spaces count; a null status is null, which filters
+    and conditional counts treat as false. Kept as a plain comparison so Parquet scans
+    receive it as a pushed filter."""
+    return _col(status) == F.lit(DELIVERED)
 
 
 def is_sale(status: str | Column = "order_status") -> Column:
     """A sale is any order whose status is present and not exactly 'canceled'."""
     s = _col(status)
-    return F.coalesce(s.isNotNull() & (s != F.lit(CANCELED)), F.lit(False))
+    return s.isNotNull() & (s != F.lit(CANCELED))
 
 
 def delay_days(
