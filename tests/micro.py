@@ -21,6 +21,11 @@ def ts(s: str | None):
     return None if s is None else dt.datetime.fromisoformat(s)
 
 
+def ts_like(s: str) -> bool:
+    """Whether a fixture value is a 'YYYY-MM-DD HH:MM:SS' time."""
+    return len(s) == 19 and s[4] == "-" and s[10] == " " and s[13] == ":"
+
+
 ORDERS = [
     ("o1", "c1", "delivered", "2017-01-10 10:00:00", "2017-01-10 11:00:00", "2017-01-11 09:00:00", "2017-01-15 12:00:00", "2017-01-20 00:00:00"),
     ("o2", "c2", "delivered", "2017-01-31 23:59:00", None, "2017-02-01 00:00:30", "2017-02-01 00:01:00", "2017-02-01 00:00:00"),
