@@ -104,33 +104,33 @@ def fix_inverted_time(df: DataFrame, start: str, end: str, gap: Column) -> DataF
     return df.withColumn(end, F.when(cond, _shift(start, gap)).otherwise(F.col(end)))
 
 
-def _approval_gap_scalar(shop_orders: DataFrame) -> Column:
-    # A scalar subquery: Spark computes the one-row fit once per action and inlines it.
-    return mean_approval_gap(shop_orders).scalar()
+def _with_gap(shop_orders: DataFrame) -> DataFrame:
+    # The fitted gap is a scalar subquery bound to one column, so Spark evaluates the
+    # one-row fit once per action and no repair repeats it.
+    return shop_orders.withColumn("_gap", mean_approval_gap(shop_orders).scalar())
+
+
+_APPROVAL = ("order_purchase_timestamp", "order_approved_at")
 
 
 def fill_missing_approvals(shop_orders: DataFrame) -> DataFrame:
     """Delivered orders without an approval get purchase time plus the mean gap."""
-    gap = _approval_gap_scalar(shop_orders)
-    return fill_missing_time(
-        shop_orders, "order_purchase_timestamp", "order_approved_at", gap, where=is_delivered()
-    )
+    df = _with_gap(shop_orders)
+    return fill_missing_time(df, *_APPROVAL, F.col("_gap"), where=is_delivered()).drop("_gap")
 
 
 def fix_inverted_approvals(shop_orders: DataFrame) -> DataFrame:
     """Approvals before the purchase, in any status, become purchase plus the mean gap."""
-    gap = _approval_gap_scalar(shop_orders)
-    return fix_inverted_time(shop_orders, "order_purchase_timestamp", "order_approved_at", gap)
+    df = _with_gap(shop_orders)
+    return fix_inverted_time(df, *_APPROVAL, F.col("_gap")).drop("_gap")
 
 
 def repaired_orders(shop_orders: DataFrame) -> DataFrame:
     """Silver orders: fill missing delivered approvals, then fix inverted ones, both with
     one gap fitted on the raw rows before either repair."""
-    gap = _approval_gap_scalar(shop_orders)
-    filled = fill_missing_time(
-        shop_orders, "order_purchase_timestamp", "order_approved_at", gap, where=is_delivered()
-    )
-    return fix_inverted_time(filled, "order_purchase_timestamp", "order_approved_at", gap)
+    df = _with_gap(shop_orders)
+    filled = fill_missing_time(df, *_APPROVAL, F.col("_gap"), where=is_delivered())
+    return fix_inverted_time(filled, *_APPROVAL, F.col("_gap")).drop("_gap")
 
 
 # Decimal places kept when summing coordinates exactly; degrees need at most 15.

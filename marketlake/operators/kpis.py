@@ -20,9 +20,17 @@ def _total(df: DataFrame, column: str) -> Column:
 
 def with_share(grouped: DataFrame, part: str, total: Column | None = None, alias: str = "percentage") -> DataFrame:
     """Add 100 x part / total rounded half up to 2 decimals. The total defaults to the sum
-    of `part` over the grouped result itself."""
+    of `part` over the grouped result itself.
+
+    The total is bound to a column once, so the plan holds a single scalar subquery, and
+    Spark reuses the grouped result's exchange inside it instead of recomputing the input.
+    """
     total = total if total is not None else _total(grouped, part)
-    return grouped.withColumn(alias, percentage(F.col(part), total))
+    return (
+        grouped.withColumn("_share_total", total)
+        .withColumn(alias, percentage(F.col(part), F.col("_share_total")))
+        .drop("_share_total")
+    )
 
 
 # ---- payment revenue over a sales mart (non-canceled `sales` or delivered `sales_items`) ----
@@ -284,17 +292,33 @@ def headline_kpis(
 ) -> DataFrame:
     """One row of headline figures: revenue and average cart of non-canceled sales, the
     delivery KPIs, the top category with its share and the top payment type with its
-    share. Each figure is a scalar subquery of the query that defines it."""
-    top_cat = top_categories_share(products_sellers_mart, 1)
-    top_pay = payment_mix(sales_mart).limit(1)
-    return delivery_kpis(deliveries).select(
-        total_revenue(sales_mart).scalar().alias("total_revenue"),
-        average_cart_payments(sales_mart).scalar().alias("average_cart"),
-        "avg_delivery_days",
-        "lateness_rate_pct",
-        "avg_review_score",
-        top_cat.select("product_category_name_english").scalar().alias("top_category"),
-        top_cat.select("percentage").scalar().alias("top_category_pct"),
-        top_pay.select("payment_type").scalar().alias("top_payment_type"),
-        top_pay.select("percentage").scalar().alias("top_payment_pct"),
+    share. Each figure is one scalar subquery of the query that defines it; the top rows
+    come back as structs so each ranking runs once."""
+    top_cat = top_categories_share(products_sellers_mart, 1).select(
+        F.struct(F.col("product_category_name_english").alias("name"), F.col("percentage").alias("pct"))
+    )
+    top_pay = payment_mix(sales_mart).limit(1).select(
+        F.struct(F.col("payment_type").alias("name"), F.col("percentage").alias("pct"))
+    )
+    return (
+        delivery_kpis(deliveries)
+        .withColumns(
+            {
+                "total_revenue": total_revenue(sales_mart).scalar(),
+                "average_cart": average_cart_payments(sales_mart).scalar(),
+                "_top_cat": top_cat.scalar(),
+                "_top_pay": top_pay.scalar(),
+            }
+        )
+        .select(
+            "total_revenue",
+            "average_cart",
+            "avg_delivery_days",
+            "lateness_rate_pct",
+            "avg_review_score",
+            F.col("_top_cat.name").alias("top_category"),
+            F.col("_top_cat.pct").alias("top_category_pct"),
+            F.col("_top_pay.name").alias("top_payment_type"),
+            F.col("_top_pay.pct").alias("top_payment_pct"),
+        )
     )

@@ -80,21 +80,25 @@ def join_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         ],
         *[F.count_if(F.col("mask").bitwiseAND(F.lit(bit[t])) != 0).alias(f"n_{t}") for t in names],
     )
-    rows = []
+    # One projection over the per-key row turns it into one row per pair of tables; a
+    # filter per pair would be pushed into the scans and split the job into copies.
+    pairs = None
     for k, cols in sorted(shared.items()):
         held = sorted({t for t, _ in cols})
-        for a, b in combinations(held, 2):
-            rows.append(
-                per_key.where(F.col("key") == F.lit(k)).select(
-                    "key",
+        structs = F.array(
+            *[
+                F.struct(
                     F.lit(a).alias("left"),
                     F.lit(b).alias("right"),
                     F.col(f"n_{a}").alias("left_keys"),
                     F.col(f"n_{b}").alias("right_keys"),
                     F.col(f"m_{a}__{b}").alias("matched_keys"),
                 )
-            )
-    return _union(rows)
+                for a, b in combinations(held, 2)
+            ]
+        )
+        pairs = F.when(F.col("key") == F.lit(k), structs) if pairs is None else pairs.when(F.col("key") == F.lit(k), structs)
+    return per_key.select("key", F.explode(pairs).alias("_pair")).select("key", "_pair.*")
 
 
 def null_counts(name: str, df: DataFrame) -> DataFrame:
