@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,22 +34,30 @@ def write_layer(
     lake_root: str,
     layer: str,
     partition_by: Mapping[str, list[str]] | None = None,
+    parallel: int = 4,
 ) -> str:
     """Write every table of a layer into a new run folder, then commit the run.
 
-    Returns the run id. Each table may be partitioned by columns given in `partition_by`.
+    The tables are independent, so up to `parallel` of them are written as concurrent
+    Spark jobs; the commit marker is written only after all of them succeed. Returns the
+    run id. Each table may be partitioned by columns given in `partition_by`.
     """
     if not tables:
         raise ValueError("a layer needs at least one table")
     spark = next(iter(tables.values())).sparkSession
     run_id = new_run_id()
     root = _layer_root(lake_root, layer)
-    for name, df in tables.items():
-        writer = df.write.mode("errorifexists").format("parquet")
+
+    def write(name: str) -> None:
+        writer = tables[name].write.mode("errorifexists").format("parquet")
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
         writer.save(f"{root}/{run_id}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        for done in [pool.submit(write, name) for name in tables]:
+            done.result()
     marker = spark.range(1).select(
         F.lit(run_id).alias("run_id"), F.lit(",".join(tables)).alias("tables")
     )
