@@ -191,3 +191,52 @@ def review_score_model(deliveries: DataFrame) -> DataFrame:
             )
         ).alias("_t")
     ).select("_t.term", "_t.coefficient")
+
+
+def delivery_performance_by_state(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: distinct delivered orders, their mean lead time in days (orders
+    with a delivery date), how many arrived late and the late share in percent.
+
+    Repeated raw order rows are copies, so orders are taken once each; orders whose
+    customer record is unknown are left out. Ascending by state.
+    """
+    orders = (
+        shop_orders.where(is_delivered())
+        .select("order_id", "customer_id", delay_days().alias("delay_days"), is_late().alias("late"))
+        .distinct()
+    )
+    places = customers.select("customer_id", "customer_state")
+    return (
+        orders.join(places, "customer_id")
+        .groupBy("customer_state")
+        .agg(
+            F.count(F.lit(1)).alias("n_orders"),
+            F.avg("delay_days").alias("avg_delivery_days"),
+            F.count_if("late").alias("n_late"),
+        )
+        .withColumn("lateness_pct", percentage(F.col("n_late"), F.col("n_orders")))
+        .orderBy(F.asc_nulls_first("customer_state"))
+    )
+
+
+def repeat_buyers(sales_mart: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per purchase year of non-canceled sales: distinct buyers (customer_unique_id), those
+    with two or more distinct orders that year, and their share in percent.
+
+    Orders per (year, buyer) are counted distinct after a shuffle on the order too, and the
+    per-buyer counts combine map-side, so one buyer with a large share of the orders never
+    fills one task.
+    """
+    people = customers.select("customer_id", "customer_unique_id")
+    per_buyer = (
+        sales_mart.select("order_id", "customer_id", F.substring("month_year", 1, 4).cast("int").alias("year"))
+        .join(people, "customer_id")
+        .groupBy("year", "customer_unique_id")
+        .agg(F.count_distinct("order_id").alias("_orders"))
+    )
+    return (
+        per_buyer.groupBy("year")
+        .agg(F.count(F.lit(1)).alias("n_buyers"), F.count_if(F.col("_orders") >= 2).alias("n_repeat"))
+        .withColumn("repeat_pct", percentage(F.col("n_repeat"), F.col("n_buyers")))
+        .orderBy("year")
+    )

@@ -422,3 +422,15 @@ def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
     """One row of headline business figures."""
     gold = _gold(spark, root)
     return kpis.headline_kpis(gold["sales"], gold["deliveries_reviews"], gold["products_sellers"])
+
+
+def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders, mean lead time and late share per customer state."""
+    silver = _silver(spark, root)
+    return analytics.delivery_performance_by_state(silver["shop_orders"], silver["customers"])
+
+
+def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers with two or more orders per purchase year, and their share."""
+    silver = _silver(spark, root)
+    return analytics.repeat_buyers(marts.sales(silver["shop_orders"], silver["order_payments"]), silver["customers"])

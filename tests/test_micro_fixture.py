@@ -215,3 +215,15 @@ def test_seller_lateness_and_categories(spark, root):
     assert rows(q.category_review_scores(spark, root)) == [
         ("games", 3, pytest.approx(8 / 3)), (None, 1, 4.0), ("books", 1, 5.0),
     ]
+
+
+def test_delivery_performance_by_state(spark, root):
+    # AA: o1 (5 days) and o8 (28 days, late); BB: o2 (1 day, late), o3 (no date), o6 (10 days)
+    assert rows(q.delivery_performance_by_state(spark, root)) == [
+        ("AA", 2, 16.5, 1, 50.0), ("BB", 3, 5.5, 1, 33.33),
+    ]
+
+
+def test_repeat_buyers(spark, root):
+    # u1 and u2 buy once in 2017; in 2018 u1, u2 and u3 buy once each
+    assert rows(q.repeat_buyers(spark, root)) == [(2017, 2, 0, 0.0), (2018, 3, 0, 0.0)]
