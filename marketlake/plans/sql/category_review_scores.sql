@@ -11,7 +11,7 @@ products_en AS (
          CAST(p.product_name_lenght AS SMALLINT) AS product_name_lenght,
          CAST(p.product_description_lenght AS SMALLINT) AS product_description_lenght,
          CAST(p.product_photos_qty AS SMALLINT) AS product_photos_qty,
-         p.product_weight_g,
+         CAST(p.product_weight_g AS INTEGER) AS product_weight_g,
          CAST(p.product_length_cm AS SMALLINT) AS product_length_cm,
          CAST(p.product_height_cm AS SMALLINT) AS product_height_cm,
          CAST(p.product_width_cm AS SMALLINT) AS product_width_cm,
