@@ -4,10 +4,10 @@ from marketlake.streaming.jobs import (
     daily_orders,
     file_stream,
     ingest,
-    latest_by_key,
     lateness_by_month,
     lateness_by_month_result,
     monthly_revenue,
+    read_result,
     run_aggregate,
     status_counts,
 )
@@ -16,10 +16,10 @@ __all__ = [
     "daily_orders",
     "file_stream",
     "ingest",
-    "latest_by_key",
     "lateness_by_month",
     "lateness_by_month_result",
     "monthly_revenue",
+    "read_result",
     "run_aggregate",
     "status_counts",
 ]
