@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import cleaning, marts
+from marketlake.operators import cleaning, marts, quality
 from marketlake.schemas import GOLD_TABLES, RAW_TABLES, SILVER_TABLES
 from marketlake.sources import read_layer, read_raw_exports, write_layer
 
@@ -85,3 +85,32 @@ def run_lake(spark: SparkSession, raw_root: str, lake_root: str, manifest: Mappi
         lambda a, b: a.unionByName(b),
         [r.select(F.lit(layer).alias("layer"), "table", "n_rows") for layer, r in reports],
     )
+
+
+AUDIT = "audit"
+
+
+def publish_bronze_audit(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Run every data-quality audit over the latest bronze layer in one job, write the
+    report as the `bronze_audit` table of the audit layer, and return it as written.
+    Audits that concern repairs see the typed and repaired tables."""
+    raw = read_layer(spark, lake_root, BRONZE, RAW_TABLES)
+    run_id = write_layer({"bronze_audit": quality.audit_report(raw, audit_inputs(raw))}, lake_root, AUDIT)
+    return read_layer(spark, lake_root, AUDIT, ["bronze_audit"], run_id=run_id)["bronze_audit"]
+
+
+def audit_inputs(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Raw tables after typing and repair, before geolocation is collapsed, plus the typed
+    payments before recoding, as the repair audits expect them."""
+    return {
+        "shop_orders": cleaning.repaired_orders(raw["shop_orders"]),
+        "order_items": cleaning.typed_order_items(raw["order_items"]),
+        "order_payments": cleaning.recode_payment_types(raw["order_payments"]),
+        "order_reviews": cleaning.typed_reviews(raw["order_reviews"]),
+        "customers": raw["customers"],
+        "sellers": raw["sellers"],
+        "products": cleaning.typed_products(raw["products"]),
+        "category_names": raw["category_names"],
+        "geolocation": raw["geolocation"],
+        "order_payments_typed": cleaning.typed_payments(raw["order_payments"]),
+    }

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import analytics, cleaning, kpis, marts, quality
+from marketlake.plans import jobs
 from marketlake.schemas import RAW_TABLES
 from marketlake.sources import read_tables
 
@@ -28,18 +29,9 @@ def _gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def _repaired(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Raw tables after typing and repair, before geolocation is collapsed."""
-    raw = _raw(spark, root)
-    return {
-        "shop_orders": cleaning.repaired_orders(raw["shop_orders"]),
-        "order_items": cleaning.typed_order_items(raw["order_items"]),
-        "order_payments": cleaning.recode_payment_types(raw["order_payments"]),
-        "order_reviews": cleaning.typed_reviews(raw["order_reviews"]),
-        "customers": raw["customers"],
-        "sellers": raw["sellers"],
-        "products": cleaning.typed_products(raw["products"]),
-        "category_names": raw["category_names"],
-        "geolocation": raw["geolocation"],
-    }
+    repaired = jobs.audit_inputs(_raw(spark, root))
+    repaired.pop("order_payments_typed")
+    return repaired
 
 
 # ---- audits ----
@@ -93,9 +85,7 @@ def geolocation_dedup_summary(spark: SparkSession, root: str) -> DataFrame:
 def bronze_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every audit of the raw and typed tables in one long report."""
     raw = _raw(spark, root)
-    repaired = _repaired(spark, root)
-    repaired["order_payments_typed"] = cleaning.typed_payments(raw["order_payments"])
-    return quality.audit_report(raw, repaired)
+    return quality.audit_report(raw, jobs.audit_inputs(raw))
 
 
 # ---- typing, repairs, enrichment ----

@@ -117,3 +117,23 @@ def test_write_layer_commits_each_table_version(spark, tmp_path):
     assert a < b < c
     got = read_layer(spark, root, "x", ["t", "u"])
     assert got["t"].count() == 5 and got["u"].count() == 4
+
+
+def test_published_audit_is_the_report(spark, lake):
+    lake_root = str(lake / "lake")
+    report = jobs.publish_bronze_audit(spark, lake_root)
+    got = {(r["audit"], r["table"], r["subject"]): r["value"] for r in report.collect()}
+    assert got[("row_count", "shop_orders", None)] == 8
+    assert got[("duplicate_rows", "geolocation", None)] == 1
+    assert got[("date_violation", "shop_orders", "delivered_no_approval")] == 2
+    assert got[("zip_collapse", "geolocation", "rows_after")] == 2
+    assert got[("join_key", "customers|geolocation", "zip_code_prefix:matched_keys")] == 2
+
+
+def test_inferred_csv_types(spark, lake):
+    from marketlake.sources import read_raw_exports
+
+    inferred = read_raw_exports(spark, str(lake / "raw"), infer=True)
+    types = dict(inferred["customers"].dtypes)
+    assert types["customer_zip_code_prefix"] == "int" and types["customer_id"] == "string"
+    assert inferred["order_reviews"].count() == len(micro.REVIEWS) + len(ODD_TEXTS)
