@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import cleaning, marts, quality
+from marketlake.operators import cleaning, kpis, marts, quality
 from marketlake.schemas import GOLD_TABLES, RAW_TABLES, SILVER_TABLES
 from marketlake.sources import read_layer, read_raw_exports, write_layer
 
@@ -66,13 +66,43 @@ def build_silver(spark: SparkSession, lake_root: str) -> DataFrame:
     return layer_report(spark, lake_root, SILVER, SILVER_TABLES, run_id)
 
 
-def build_gold(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Write the five gold marts from the latest silver layer and report their row counts."""
+# Gold marts written partitioned by purchase month, so monthly reports prune partitions.
+MONTH_PARTITIONED = {"sales": ["month_year"], "sales_items": ["month_year"]}
+
+
+def build_gold(spark: SparkSession, lake_root: str, partition_by_month: bool = True) -> DataFrame:
+    """Write the five gold marts from the latest silver layer and report their row counts.
+
+    With `partition_by_month`, the two sales marts are written in one folder per purchase
+    month. A rebalance hint on the month lets adaptive execution split a busy month into
+    several files and merge small ones before the write, instead of one task per month.
+    """
     silver = read_layer(spark, lake_root, SILVER, SILVER_TABLES)
-    run_id = write_layer(marts.gold_tables(silver), lake_root, GOLD)
+    gold = marts.gold_tables(silver)
+    partition_by = MONTH_PARTITIONED if partition_by_month else {}
+    for name, cols in partition_by.items():
+        gold[name] = gold[name].hint("rebalance", *cols)
+    run_id = write_layer(gold, lake_root, GOLD, partition_by=partition_by)
     return layer_report(spark, lake_root, GOLD, GOLD_TABLES, run_id)
 
 
+def read_gold(spark: SparkSession, lake_root: str) -> dict[str, DataFrame]:
+    """The five gold marts of the latest gold run, with their columns in mart order
+    (partition columns come back last from Parquet, so they are put back in place)."""
+    tables = read_layer(spark, lake_root, GOLD, GOLD_TABLES)
+    order = {
+        "sales": ["order_id", "customer_id", "payment_value", "payment_type", "month_year"],
+        "sales_items": ["order_id", "customer_id", "payment_type", "payment_value", "price", "month_year"],
+    }
+    return {name: df.select(*order[name]) if name in order else df for name, df in tables.items()}
+
+
+def headline_from_gold(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Headline KPIs computed from the written gold marts, without redoing the joins."""
+    gold = read_gold(spark, lake_root)
+    return kpis.headline_kpis(gold["sales"], gold["deliveries_reviews"], gold["products_sellers"])
+
+
 def run_lake(spark: SparkSession, raw_root: str, lake_root: str, manifest: Mapping[str, str] | None = None) -> DataFrame:
     """Raw to bronze, bronze to silver, silver to gold, each layer re-read from the one
     written before it. Returns (layer, table, n_rows) for every written table."""

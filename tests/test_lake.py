@@ -137,3 +137,31 @@ def test_inferred_csv_types(spark, lake):
     types = dict(inferred["customers"].dtypes)
     assert types["customer_zip_code_prefix"] == "int" and types["customer_id"] == "string"
     assert inferred["order_reviews"].count() == len(micro.REVIEWS) + len(ODD_TEXTS)
+
+
+def test_gold_sales_are_month_partitioned_and_feed_kpis(spark, lake):
+    from marketlake.plans import queries
+
+    lake_root = str(lake / "lake")
+    jobs.build_gold(spark, lake_root)
+    gold = jobs.read_gold(spark, lake_root)
+    assert gold["sales"].columns == ["order_id", "customer_id", "payment_value", "payment_type", "month_year"]
+    months = gold["sales"].where("month_year = '2018-04'")
+    assert "PartitionFilters: [isnotnull(month_year" in _plan(months) and months.count() == 1
+    raw_root = str(lake / "raw_parquet")
+    micro.write_tables(spark, raw_root)
+    from_gold = jobs.headline_from_gold(spark, lake_root).collect()
+    # the lake also holds eight extra reviews of o1, so only sales figures are compared
+    fresh = queries.headline_kpis(spark, raw_root).collect()
+    for field in ("total_revenue", "average_cart", "top_category", "top_category_pct", "top_payment_type", "top_payment_pct"):
+        assert from_gold[0][field] == fresh[0][field], field
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
