@@ -165,3 +165,24 @@ def _plan(df) -> str:
     with contextlib.redirect_stdout(out):
         df.explain(mode="formatted")
     return out.getvalue()
+
+
+def _contents(spark, lake_root):
+    gold = jobs.read_gold(spark, lake_root)
+    return {name: sorted(map(tuple, df.collect()), key=repr) for name, df in gold.items()}
+
+
+def test_run_lake_rerun_after_a_stop_equals_a_clean_run(spark, lake, tmp_path):
+    raw_root = str(lake / "raw")
+    clean_root, stopped_root = str(tmp_path / "clean"), str(tmp_path / "stopped")
+    report = {(r[0], r[1]): r[2] for r in jobs.run_lake(spark, raw_root, clean_root).collect()}
+    assert len(report) == 9 + 7 + 5
+    clean = _contents(spark, clean_root)
+    # a run that finished bronze and silver, then stopped after writing one gold table
+    jobs.build_bronze(spark, raw_root, stopped_root).collect()
+    jobs.build_silver(spark, stopped_root).collect()
+    half = read_layer(spark, stopped_root, "silver", ["shop_orders"])["shop_orders"]
+    half.write.parquet(f"{stopped_root}/gold/99999999999999999999-stopped/sales")
+    rerun = {(r[0], r[1]): r[2] for r in jobs.run_lake(spark, raw_root, stopped_root).collect()}
+    assert rerun == report
+    assert _contents(spark, stopped_root) == clean
