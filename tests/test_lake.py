@@ -76,8 +76,19 @@ def lake(tmp_path_factory, raw_tables):
     return root
 
 
-def test_bronze_equals_source(spark, lake, raw_tables):
-    report = dict(map(tuple, jobs.build_bronze(spark, str(lake / "raw"), str(lake / "lake")).collect()))
+@pytest.fixture(scope="module")
+def bronze_report(spark, lake):
+    """Bronze built once for the module's tests, with its report."""
+    return dict(map(tuple, jobs.build_bronze(spark, str(lake / "raw"), str(lake / "lake")).collect()))
+
+
+@pytest.fixture(scope="module")
+def silver_report(spark, lake, bronze_report):
+    return dict(map(tuple, jobs.build_silver(spark, str(lake / "lake")).collect()))
+
+
+def test_bronze_equals_source(spark, lake, raw_tables, bronze_report):
+    report = bronze_report
     assert report == {name: len(rows) for name, rows in raw_tables.items()}
     bronze = read_layer(spark, str(lake / "lake"), "bronze", RAW_TABLES)
     for name, rows in raw_tables.items():
@@ -88,9 +99,9 @@ def test_bronze_equals_source(spark, lake, raw_tables):
     assert "crlf line one\r\nline two" in texts and "" in texts and "   " in texts
 
 
-def test_silver_and_gold_keep_counts_and_rerun_replaces(spark, lake, raw_tables):
+def test_silver_and_gold_keep_counts_and_rerun_replaces(spark, lake, raw_tables, silver_report):
     lake_root = str(lake / "lake")
-    silver = dict(map(tuple, jobs.build_silver(spark, lake_root).collect()))
+    silver = silver_report
     assert silver == {n: len(raw_tables[n]) for n in silver} and len(silver) == 7
     gold = dict(map(tuple, jobs.build_gold(spark, lake_root).collect()))
     first = latest_run(spark, lake_root, "gold")
@@ -100,7 +111,7 @@ def test_silver_and_gold_keep_counts_and_rerun_replaces(spark, lake, raw_tables)
     assert gold == {"sales": 7, "sales_items": 9, "deliveries_reviews": 5 + 8, "products_sellers": 7, "geo_customers": 7}
 
 
-def test_uncommitted_run_is_invisible(spark, lake):
+def test_uncommitted_run_is_invisible(spark, lake, silver_report):
     lake_root = str(lake / "lake")
     before = read_layer(spark, lake_root, "silver", ["shop_orders"])["shop_orders"].count()
     # a run that wrote a table and stopped before its commit marker
@@ -119,7 +130,7 @@ def test_write_layer_commits_each_table_version(spark, tmp_path):
     assert got["t"].count() == 5 and got["u"].count() == 4
 
 
-def test_published_audit_is_the_report(spark, lake):
+def test_published_audit_is_the_report(spark, lake, bronze_report):
     lake_root = str(lake / "lake")
     report = jobs.publish_bronze_audit(spark, lake_root)
     got = {(r["audit"], r["table"], r["subject"]): r["value"] for r in report.collect()}
@@ -139,7 +150,7 @@ def test_inferred_csv_types(spark, lake):
     assert inferred["order_reviews"].count() == len(micro.REVIEWS) + len(ODD_TEXTS)
 
 
-def test_gold_sales_are_month_partitioned_and_feed_kpis(spark, lake):
+def test_gold_sales_are_month_partitioned_and_feed_kpis(spark, lake, silver_report):
     from marketlake.plans import queries
 
     lake_root = str(lake / "lake")
