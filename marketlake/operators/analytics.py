@@ -46,14 +46,14 @@ def delivery_distance(
     """Haversine distance between seller and customer for each distinct (delivered order,
     seller), beside the order's lead time in days. Pairs where either side lacks
     coordinates are absent."""
-    orders = shop_orders.where(is_delivered()).select(
-        "order_id", "customer_id", delay_days().alias("delay_days")
-    )
-    pairs = (
-        order_items.select("order_id", "seller_id")
-        .join(orders, "order_id")
+    # Both sides are deduplicated before the join, so copies of an order or of a line
+    # never multiply each other; the distinct pairs then need no further shuffle.
+    orders = (
+        shop_orders.where(is_delivered())
+        .select("order_id", "customer_id", delay_days().alias("delay_days"))
         .distinct()
     )
+    pairs = order_items.select("order_id", "seller_id").distinct().join(orders, "order_id")
     cust = customers_with_coords.where(
         F.col("geolocation_lat").isNotNull() & F.col("geolocation_lng").isNotNull()
     ).select("customer_id", F.col("geolocation_lat").alias("_c_lat"), F.col("geolocation_lng").alias("_c_lng"))
@@ -119,6 +119,7 @@ def approx_monthly_active_buyers(sales_mart: DataFrame, customers: DataFrame, rs
     people = customers.select("customer_id", "customer_unique_id")
     return (
         sales_mart.select("customer_id", "month_year")
+        .distinct()
         .join(people, "customer_id")
         .groupBy("month_year")
         .agg(F.approx_count_distinct("customer_unique_id", rsd).alias("n_buyers"))

@@ -125,18 +125,30 @@ def average_cart_payments(sales_mart: DataFrame) -> DataFrame:
 # ---- revenue by customer location ----
 
 
-def _located_sales(sales_mart: DataFrame, customers: DataFrame) -> DataFrame:
+def _located_revenue(sales_mart: DataFrame, customers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Payment revenue per (customer_id, *by), joined to the customer's state and city.
+
+    Payments are summed per customer record first, so repeated copies of an order, which
+    share one customer, combine map-side before any shuffle; the join then reuses that
+    partitioning by customer_id. Unknown customers drop out in the inner join.
+    """
+    per_customer = sales_mart.groupBy("customer_id", *by).agg(F.sum("payment_value").alias("_ca"))
     places = customers.select("customer_id", "customer_state", "customer_city")
-    return sales_mart.join(places, "customer_id")
+    return per_customer.join(places, "customer_id")
+
+
+def _ca(column: str = "_ca") -> Column:
+    # a sum of per-customer sums, typed back to the money total of the rows themselves
+    return F.sum(column).cast("decimal(20,2)").alias("CA")
 
 
 def revenue_by_state(sales_mart: DataFrame, customers: DataFrame) -> DataFrame:
     """Payment revenue per customer state (exact text); unknown customers are left out.
     Largest first, ties by state."""
     return (
-        _located_sales(sales_mart, customers)
+        _located_revenue(sales_mart, customers)
         .groupBy("customer_state")
-        .agg(F.sum("payment_value").alias("CA"))
+        .agg(_ca())
         .orderBy(F.desc("CA"), F.asc_nulls_first("customer_state"))
     )
 
@@ -145,9 +157,9 @@ def revenue_by_city(sales_mart: DataFrame, customers: DataFrame) -> DataFrame:
     """Payment revenue per (state, city) as stored; spellings that differ are different
     cities. Largest first, ties by state then city."""
     return (
-        _located_sales(sales_mart, customers)
+        _located_revenue(sales_mart, customers)
         .groupBy("customer_state", "customer_city")
-        .agg(F.sum("payment_value").alias("CA"))
+        .agg(_ca())
         .orderBy(F.desc("CA"), F.asc_nulls_first("customer_state"), F.asc_nulls_first("customer_city"))
     )
 
@@ -155,9 +167,9 @@ def revenue_by_city(sales_mart: DataFrame, customers: DataFrame) -> DataFrame:
 def monthly_revenue_by_state(sales_mart: DataFrame, customers: DataFrame) -> DataFrame:
     """Payment revenue per (purchase month, customer state), ascending by both."""
     return (
-        _located_sales(sales_mart, customers)
+        _located_revenue(sales_mart, customers, ("month_year",))
         .groupBy("month_year", "customer_state")
-        .agg(F.sum("payment_value").alias("CA"))
+        .agg(_ca())
         .orderBy("month_year", F.asc_nulls_first("customer_state"))
     )
 
@@ -165,14 +177,15 @@ def monthly_revenue_by_state(sales_mart: DataFrame, customers: DataFrame) -> Dat
 def revenue_rollup_by_location(sales_mart: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue and distinct orders at city, state and grand-total level in one result.
 
-    A rollup over (state, city); the level comes from grouping_id, so a null city or state
-    in the data is never mistaken for a subtotal.
+    Payments are first summed per (customer, order), so the rollup sees one row per order
+    of a customer. The level comes from grouping_id, so a null city or state in the data
+    is never mistaken for a subtotal.
     """
     rolled = (
-        _located_sales(sales_mart, customers)
+        _located_revenue(sales_mart, customers, ("order_id",))
         .rollup("customer_state", "customer_city")
         .agg(
-            F.sum("payment_value").alias("CA"),
+            _ca(),
             F.count_distinct("order_id").alias("n_orders"),
             F.grouping_id().alias("_level"),
         )
