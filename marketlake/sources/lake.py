@@ -83,6 +83,15 @@ def has_table(spark: SparkSession, lake_root: str, layer: str, table: str) -> bo
     return any(table in tables for _, tables in _commits(spark, lake_root, layer))
 
 
+def read_table_if_any(spark: SparkSession, lake_root: str, layer: str, table: str) -> DataFrame | None:
+    """The latest committed version of one table, or None when it was never written;
+    the commit log is read once."""
+    runs = [run for run, tables in _commits(spark, lake_root, layer) if table in tables]
+    if not runs:
+        return None
+    return spark.read.parquet(f"{_layer_root(lake_root, layer)}/{runs[-1]}/{table}")
+
+
 def latest_run(spark: SparkSession, lake_root: str, layer: str, table: str | None = None) -> str:
     """Id of the latest committed run of a layer, or of the latest one holding `table`."""
     runs = [run for run, tables in _commits(spark, lake_root, layer) if table is None or table in tables]
