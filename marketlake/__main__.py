@@ -4,6 +4,7 @@
     python -m marketlake bronze --raw /data/raw --lake /data/lake
     python -m marketlake silver --lake /data/lake
     python -m marketlake gold --lake /data/lake
+    python -m marketlake audit --lake /data/lake
     python -m marketlake query monthly_revenue_share --tables /data/marketplace [--out /data/reports/x]
 
 The same module runs under spark-submit; the session comes from the environment.
@@ -35,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--raw", required=True, help="folder with one headed CSV folder per table")
         p.add_argument("--lake", required=True, help="lake root")
-    for name in ("silver", "gold"):
+    for name in ("silver", "gold", "audit"):
         sub.add_parser(name).add_argument("--lake", required=True, help="lake root")
     q = sub.add_parser("query")
     q.add_argument("name", choices=sorted(named_queries()))
@@ -52,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.build_silver(spark, args.lake)
     elif args.command == "gold":
         result = jobs.build_gold(spark, args.lake)
+    elif args.command == "audit":
+        result = jobs.publish_bronze_audit(spark, args.lake)
     else:
         result = named_queries()[args.name](spark, args.tables)
         if args.out:

@@ -116,3 +116,11 @@ def write_tables(spark: SparkSession, root: str) -> str:
     for name, df in frames(spark).items():
         df.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
     return root
+
+
+def rows_typed() -> dict[str, list[tuple]]:
+    """The fixture rows with their time strings as datetimes."""
+    return {
+        name: [tuple(ts(v) if isinstance(v, str) and ts_like(v) else v for v in r) for r in rows]
+        for name, rows in ROWS.items()
+    }

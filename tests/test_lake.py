@@ -60,8 +60,7 @@ def write_raw(root, tables):
 
 @pytest.fixture(scope="module")
 def raw_tables():
-    tables = {name: [tuple(micro.ts(v) if isinstance(v, str) and micro.ts_like(v) else v for v in r) for r in rows]
-              for name, rows in micro.ROWS.items()}
+    tables = micro.rows_typed()
     reviews = list(tables["order_reviews"])
     for i, text in enumerate(ODD_TEXTS):
         reviews.append((f"x{i}", "o1", 3, None, text, dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)))
