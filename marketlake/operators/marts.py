@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlake.functions import delay_days, is_delivered, is_late, is_sale, month_year
 
