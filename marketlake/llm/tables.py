@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table of the folder `root`, which may lie in any store that Spark reads."""
@@ -16,9 +18,15 @@ def kept(df: DataFrame) -> DataFrame:
     """The rows of `df`, computed once and written to the folder in spark.checkpoint.dir.
 
     All executors share that folder, so a lost executor costs no recomputation. A session
-    without the setting, such as a local one, gets a folder of its own."""
+    without the setting, such as a local one, gets a folder of its own. Shuffle files that only
+    these rows needed are given up as soon as the rows are written."""
     spark = df.sparkSession
     context = spark.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="marketlake-"))
-    return df.checkpoint(eager=True)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(_CLEANUP, before)
