@@ -184,19 +184,24 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gathered: int = GATHER
     `length` bytes which start more than once. Spans of a document may overlap."""
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     pieces = kept(docs.mapInArrow(_pieces(length), _PIECE))
-    contents = pieces.groupBy("anchor", "content").agg(
+    # most anchors occur once; only the others go on
+    again = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
+    again = kept(pieces.join(again, "anchor", "left_semi"))
+    contents = again.groupBy("anchor", "content").agg(
         F.count("doc_id").alias("n"), F.min(F.struct("doc_id", "begin", "end", "pivot")).alias("one")
     )
-    contents = kept(contents)
-    whole = pieces.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
+    whole = again.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
 
     shared = contents.groupBy("anchor").count().where("count > 1").select("anchor")
     listed = contents.join(shared, "anchor", "left_semi").select("one.*", "n").groupBy("doc_id")
     listed = listed.agg(F.collect_list(F.struct("begin", "end", "pivot", "n")).alias("pieces"))
     series = kept(docs.join(listed, "doc_id").select("doc_id", "text", "pieces").mapInArrow(_series(length), _SERIES))
 
+    again = series.groupBy("core").count().where("count > 1").select("core")
+    series = kept(series.join(again, "core", "left_semi"))
+
     sides = series.groupBy("core", "before", "after").agg(F.sum("n").alias("n"))
-    cores = kept(sides).groupBy("core").agg(F.count("n").alias("sides"), F.max("n").alias("most")).where("sides > 1")
+    cores = sides.groupBy("core").agg(F.count("n").alias("sides")).where("sides > 1")
     several = sides.join(cores, "core")
     few = several.where(F.col("sides") <= gathered).select("core", "before", "after").repartition("core").sortWithinPartitions("core")
     result = "core long, before binary, after binary, low int, high int"
@@ -210,7 +215,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gathered: int = GATHER
         .groupBy("doc_id", "piece")
         .agg(F.min(F.col("at") + F.col("low")).alias("begin"), (F.max(F.col("at") + F.col("high")) + length).alias("end"))
     )
-    return whole.select("doc_id", "begin", "end").unionAll(partly.select("doc_id", "begin", "end"))
+    return kept(whole.select("doc_id", "begin", "end").unionAll(partly.select("doc_id", "begin", "end")))
 
 
 def _removed(texts: pa.Array, spans: pa.Array) -> pa.Array:
