@@ -25,8 +25,8 @@ from marketlake.llm.text import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pre-tokens that a worker remembers at most; then it starts anew.
-REMEMBERED = 1_000_000
-SLICE_BYTES = 8 << 20
+REMEMBERED = 300_000
+SLICE_BYTES = 4 << 20
 _NONE = 1 << 30
 
 
