@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import is_delivered, round_half_even_ratio
+from marketlake.lazy import LazyTables
 from marketlake.schemas import (
     ORDER_ITEM_TYPES,
     PAYMENT_TYPE_RECODE,
@@ -210,16 +211,18 @@ def sellers_with_coordinates(sellers: DataFrame, centroids: DataFrame) -> DataFr
     return attach_coordinates(sellers, centroids, "seller_zip_code_prefix")
 
 
-def silver_tables(raw: Mapping[str, DataFrame], centroids: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The seven silver tables, lazily, from the nine raw ones. Pass precomputed
-    `centroids` to share one zip collapse between customers and sellers."""
-    centroids = centroids if centroids is not None else zip_centroids(raw["geolocation"])
-    return {
-        "shop_orders": repaired_orders(raw["shop_orders"]),
-        "order_items": typed_order_items(raw["order_items"]),
-        "order_payments": recode_payment_types(raw["order_payments"]),
-        "order_reviews": typed_reviews(raw["order_reviews"]),
-        "products": products_with_english_category(raw["products"], raw["category_names"]),
-        "customers": customers_with_coordinates(raw["customers"], centroids),
-        "sellers": sellers_with_coordinates(raw["sellers"], centroids),
-    }
+def silver_tables(raw: Mapping[str, DataFrame], centroids: DataFrame | None = None) -> LazyTables:
+    """The seven silver tables from the nine raw ones, each derived when it is asked for. Pass
+    precomputed `centroids` to share one zip collapse between customers and sellers."""
+    places = LazyTables({"zip": lambda: centroids if centroids is not None else zip_centroids(raw["geolocation"])})
+    return LazyTables(
+        {
+            "shop_orders": lambda: repaired_orders(raw["shop_orders"]),
+            "order_items": lambda: typed_order_items(raw["order_items"]),
+            "order_payments": lambda: recode_payment_types(raw["order_payments"]),
+            "order_reviews": lambda: typed_reviews(raw["order_reviews"]),
+            "products": lambda: products_with_english_category(raw["products"], raw["category_names"]),
+            "customers": lambda: customers_with_coordinates(raw["customers"], places["zip"]),
+            "sellers": lambda: sellers_with_coordinates(raw["sellers"], places["zip"]),
+        }
+    )

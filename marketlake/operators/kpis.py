@@ -285,7 +285,12 @@ def top_categories(products_sellers_mart: DataFrame, n: int = 10) -> DataFrame:
 
 def top_sellers(products_sellers_mart: DataFrame, n: int = 10) -> DataFrame:
     """The n sellers with the largest item revenue; ties by seller id, also at the cut."""
-    return _seller_revenue(products_sellers_mart).orderBy(*_seller_order()).limit(n)
+    return best_sellers(_seller_revenue(products_sellers_mart), n)
+
+
+def best_sellers(revenue: DataFrame, n: int = 10) -> DataFrame:
+    """The n first rows of revenue per seller (CA), ties by seller id."""
+    return revenue.orderBy(*_seller_order()).limit(n)
 
 
 def top_categories_share(products_sellers_mart: DataFrame, n: int = 10) -> DataFrame:
@@ -296,8 +301,7 @@ def top_categories_share(products_sellers_mart: DataFrame, n: int = 10) -> DataF
 
 def top_sellers_share(products_sellers_mart: DataFrame, n: int = 10) -> DataFrame:
     """Top n sellers with their share of the revenue of all sellers."""
-    grouped = _seller_revenue(products_sellers_mart)
-    return with_share(grouped, "CA").orderBy(*_seller_order()).limit(n)
+    return best_sellers(with_share(_seller_revenue(products_sellers_mart), "CA"), n)
 
 
 def headline_kpis(

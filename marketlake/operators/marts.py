@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.functions import delay_days, is_delivered, is_late, is_sale, month_year
+from marketlake.lazy import LazyTables
 
 
 def sales(shop_orders: DataFrame, order_payments: DataFrame) -> DataFrame:
@@ -100,15 +102,30 @@ def geo_customers(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def gold_tables(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five gold marts, lazily, from the silver tables."""
-    return {
-        "sales": sales(silver["shop_orders"], silver["order_payments"]),
-        "sales_items": sales_items(silver["shop_orders"], silver["order_payments"], silver["order_items"]),
-        "deliveries_reviews": deliveries_reviews(silver["shop_orders"], silver["order_reviews"]),
-        "products_sellers": products_sellers(silver["order_items"], silver["products"], silver["sellers"]),
-        "geo_customers": geo_customers(silver["shop_orders"], silver["customers"]),
-    }
+def seller_revenue(order_items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Item revenue of each known seller over lines with a known product: seller_id, seller_city,
+    seller_state and CA.
+
+    Lines are summed per seller before the catalogue is joined. A seller with a large share of
+    all lines is combined within each task, and only one row per seller meets the catalogue."""
+    lines = order_items.select("product_id", "seller_id", "price").join(products.select("product_id"), "product_id")
+    totals = lines.groupBy("seller_id").agg(F.sum("price").alias("CA"))
+    return totals.join(sellers.select("seller_id", "seller_city", "seller_state"), "seller_id").select(
+        "seller_id", "seller_city", "seller_state", "CA"
+    )
+
+
+def gold_tables(silver: Mapping[str, DataFrame]) -> LazyTables:
+    """The five gold marts from the silver tables, each derived when it is asked for."""
+    return LazyTables(
+        {
+            "sales": lambda: sales(silver["shop_orders"], silver["order_payments"]),
+            "sales_items": lambda: sales_items(silver["shop_orders"], silver["order_payments"], silver["order_items"]),
+            "deliveries_reviews": lambda: deliveries_reviews(silver["shop_orders"], silver["order_reviews"]),
+            "products_sellers": lambda: products_sellers(silver["order_items"], silver["products"], silver["sellers"]),
+            "geo_customers": lambda: geo_customers(silver["shop_orders"], silver["customers"]),
+        }
+    )
 
 
 def item_prices(sales_items_mart: DataFrame) -> DataFrame:

@@ -165,24 +165,9 @@ def zero_payments(typed_payments: DataFrame) -> DataFrame:
 
 
 def duplicate_count(name: str, df: DataFrame) -> DataFrame:
-    """(table, n_duplicates): rows minus distinct rows over all columns, nulls equal.
-
-    Two phases keep wide rows off the network. First only a 64-bit hash of each row is
-    shuffled, and the hashes seen more than once are kept. Then only rows carrying such a
-    hash are grouped by all their columns to count exact repeats. A collision merely adds a
-    candidate, so the count stays exact, and a table without repeats never shuffles its
-    texts.
-    """
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    repeated = (
-        df.select(row_hash.alias("_row_hash"))
-        .groupBy("_row_hash")
-        .count()
-        .where(F.col("count") > 1)
-        .select("_row_hash")
-    )
-    candidates = df.withColumn("_row_hash", row_hash).join(repeated, "_row_hash", "left_semi").drop("_row_hash")
-    counts = candidates.groupBy(*df.columns).count()
+    """(table, n_duplicates): rows minus distinct rows over all columns, nulls equal. One scan
+    and one shuffle per table; copies within a task are combined before the shuffle."""
+    counts = df.groupBy(*df.columns).count()
     return counts.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("n_duplicates")).select(
         F.lit(name).alias("table"), "n_duplicates"
     )

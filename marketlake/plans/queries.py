@@ -7,6 +7,8 @@ jobs write, so every query reads the whole tables and its work grows with them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import analytics, cleaning, kpis, marts, quality
@@ -15,18 +17,23 @@ from marketlake.schemas import RAW_TABLES
 from marketlake.sources import read_tables
 
 
-def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _raw(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     return read_tables(spark, root, RAW_TABLES)
 
 
-def _silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _silver(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     return cleaning.silver_tables(_raw(spark, root))
 
 
-def _gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _gold(spark: SparkSession, root: str) -> Mapping[str, DataFrame]:
     return marts.gold_tables(_silver(spark, root))
 
 
+def _seller_revenue(spark: SparkSession, root: str) -> DataFrame:
+    silver = _silver(spark, root)
+    return marts.seller_revenue(silver["order_items"], silver["products"], silver["sellers"])
+
+
 def _repaired(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Raw tables after typing and repair, before geolocation is collapsed."""
     repaired = jobs.audit_inputs(_raw(spark, root))
@@ -395,7 +402,7 @@ def top_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def top_sellers(spark: SparkSession, root: str) -> DataFrame:
     """The ten sellers with the largest item revenue."""
-    return kpis.top_sellers(_gold(spark, root)["products_sellers"])
+    return kpis.best_sellers(_seller_revenue(spark, root))
 
 
 def top_categories_share(spark: SparkSession, root: str) -> DataFrame:
@@ -405,7 +412,7 @@ def top_categories_share(spark: SparkSession, root: str) -> DataFrame:
 
 def top_sellers_share(spark: SparkSession, root: str) -> DataFrame:
     """The ten top sellers with their share of all item revenue."""
-    return kpis.top_sellers_share(_gold(spark, root)["products_sellers"])
+    return kpis.best_sellers(kpis.with_share(_seller_revenue(spark, root), "CA"))
 
 
 def headline_kpis(spark: SparkSession, root: str) -> DataFrame:

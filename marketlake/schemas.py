@@ -78,10 +78,6 @@ RAW_DDL = {
     ),
 }
 
-# Tables whose text fields may hold line breaks; only these need the
-# unsplittable multi-line CSV mode.
-MULTI_LINE_TABLES = frozenset({"order_reviews"})
-
 # Silver casts. Money rounds half up from the double's shortest decimal text.
 ORDER_ITEM_TYPES = {"order_item_id": SMALL, "price": MONEY, "freight_value": MONEY}
 PAYMENT_TYPES = {"payment_sequential": SMALL, "payment_installments": SMALL, "payment_value": MONEY}

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from marketlake.lazy import LazyTables
 from marketlake.schemas import RAW_TABLES
 
 
-def read_tables(spark: SparkSession, root: str, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
-    """One lazy DataFrame per table name. Parquet carries the schema, so nothing is scanned
-    here; filters and projections applied later reach the scan."""
+def read_tables(spark: SparkSession, root: str, names: Iterable[str] = RAW_TABLES) -> LazyTables:
+    """One DataFrame per table name, opened on first use. Parquet carries the schema, so nothing
+    is scanned then; filters and projections applied later reach the scan."""
     root = root.rstrip("/")
-    return {name: spark.read.parquet(f"{root}/{name}.parquet") for name in names}
+    return LazyTables({name: lambda path=f"{root}/{name}.parquet": spark.read.parquet(path) for name in names})
