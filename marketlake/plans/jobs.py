@@ -61,7 +61,7 @@ def build_silver(spark: SparkSession, lake_root: str) -> DataFrame:
     """
     bronze = read_layer(spark, lake_root, BRONZE, RAW_TABLES)
     centroids = reusable(cleaning.zip_centroids(bronze["geolocation"]))
-    silver = cleaning.silver_tables(bronze, centroids)
+    silver = dict(cleaning.silver_tables(bronze, centroids))
     run_id = write_layer(silver, lake_root, SILVER)
     return layer_report(spark, lake_root, SILVER, SILVER_TABLES, run_id)
 
@@ -78,7 +78,7 @@ def build_gold(spark: SparkSession, lake_root: str, partition_by_month: bool = T
     several files and merge small ones before the write, instead of one task per month.
     """
     silver = read_layer(spark, lake_root, SILVER, SILVER_TABLES)
-    gold = marts.gold_tables(silver)
+    gold = dict(marts.gold_tables(silver))
     partition_by = MONTH_PARTITIONED if partition_by_month else {}
     for name, cols in partition_by.items():
         gold[name] = gold[name].hint("rebalance", *cols)
