@@ -44,7 +44,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, by a model fitted on labelled documents not held out."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     labels = read(spark, root, "labels").select("doc_id", "toxic").where(~_held_out())
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     found = docs.select("doc_id", _held_out().alias("held_out"), toxicity.score("text", model).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 

@@ -86,19 +86,23 @@ def fit_ftrl(
     return ToxicityModel(used, final[used], float(final[-1]))
 
 
-def train(labelled: DataFrame, per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_label: int = ROWS_PER_LABEL) -> ToxicityModel:
     """Fit on about `per_label` texts with toxic = 1 and as many with 0; null labels are left
     out, a null text is empty. Without both labels the model scores every text alike.
 
-    As toxic texts are rarer than in the sample, the intercept is moved to their true share."""
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    counts = {r[0]: r[1] for r in rows.groupBy("toxic").count().collect()}
-    chosen = sample_by_class(rows, "toxic", F.coalesce("text", F.lit("")), per_label)
-    seen = chosen.select("toxic", F.arrow_udf(_packed, "binary")("text").alias("x")).orderBy("toxic", F.xxhash64("x")).toArrow()
-    labels = np.array(seen["toxic"].to_pylist(), float)
-    model = fit_ftrl([np.frombuffer(x, np.int32) for x in seen["x"].to_pylist()], labels)
-    if 0 < labels.sum() < len(labels):
-        drawn = labels.sum() / (len(labels) - labels.sum())
+    `docs` has doc_id and text, `labels` has doc_id and toxic. Labels are sampled before they meet
+    the texts: the sample is small enough to send to every task, so no text is shuffled. As toxic
+    texts are rarer than in the sample, the intercept is moved to their true share."""
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    counts = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
+    chosen = F.broadcast(sample_by_class(known, "toxic", "doc_id", per_label))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    seen = texts.select("doc_id", "toxic", F.arrow_udf(_packed, "binary")("text").alias("x")).toArrow()
+    seen = seen.sort_by([("toxic", "ascending"), ("doc_id", "ascending"), ("x", "ascending")])
+    given = np.array(seen["toxic"].to_pylist(), float)
+    model = fit_ftrl([np.frombuffer(x, np.int32) for x in seen["x"].to_pylist()], given)
+    if 0 < given.sum() < len(given):
+        drawn = given.sum() / (len(given) - given.sum())
         model.intercept += float(np.log(counts[1] / counts[0] / drawn))
     return model
 

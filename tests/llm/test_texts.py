@@ -79,7 +79,7 @@ def test_licences(spark):
 def test_toxicity(spark):
     rows = [(i, prose(i, 30) + (" rotten" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     docs = table(spark, [*rows, (999, None, None)], "doc_id long, text string, toxic int")
-    model = toxicity.train(docs)
+    model = toxicity.train(docs, docs)
     got = docs.select("toxic", toxicity.score("text", model).alias("s")).collect()
     assert all((r.s >= toxicity.THRESHOLD) == (r.toxic == 1) for r in got if r.toxic is not None)
     assert all(0 <= r.s <= 1 for r in got)
