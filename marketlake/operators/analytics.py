@@ -3,7 +3,7 @@ category, approximate quantiles and distinct counts, and a least-squares review
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import delay_days, haversine_km, is_delivered, is_late, month_year, percentage
@@ -241,3 +241,52 @@ def repeat_buyers(sales_mart: DataFrame, customers: DataFrame) -> DataFrame:
         .withColumn("repeat_pct", percentage(F.col("n_repeat"), F.col("n_buyers")))
         .orderBy("year")
     )
+
+
+def payment_reconciliation(shop_orders: DataFrame, typed_items: DataFrame, typed_payments: DataFrame) -> DataFrame:
+    """Orders whose payments differ from the price and freight of their lines, to the cent:
+    order_id, order_status, billed, paid and difference (paid minus billed).
+
+    Copies of a row count once. An order without lines has a null billed, one without payments
+    a null paid; either counts as 0 in the difference. Orders unknown to `shop_orders` are kept."""
+    nothing = F.lit(None).cast("decimal(11,2)")
+    lines = typed_items.select("order_id", "order_item_id", "price", "freight_value").distinct()
+    payments = typed_payments.select("order_id", "payment_sequential", "payment_value").distinct()
+    amounts = lines.select("order_id", (F.col("price") + F.col("freight_value")).alias("billed"), nothing.alias("paid")).unionByName(
+        payments.select("order_id", nothing.alias("billed"), F.col("payment_value").cast("decimal(11,2)").alias("paid"))
+    )
+    totals = amounts.groupBy("order_id").agg(*(F.sum(c).cast("decimal(20,2)").alias(c) for c in ("billed", "paid")))
+    difference = F.coalesce("paid", F.lit(0)) - F.coalesce("billed", F.lit(0))
+    off = totals.withColumn("difference", difference.cast("decimal(20,2)")).where(F.col("difference") != 0)
+    known = shop_orders.select("order_id", "order_status").distinct()
+    return off.join(known, "order_id", "left").select("order_id", "order_status", "billed", "paid", "difference")
+
+
+def buyer_retention(sales_mart: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many buyers of each first-purchase month buy again later: cohort_month, months_since
+    (0 is the first month itself), n_buyers and retention_pct, their share of the cohort.
+
+    Sales are reduced to one row per customer record and month before the join. A buyer holds
+    at most one entry per calendar month, so a busy buyer stays small."""
+    people = customers.select("customer_id", "customer_unique_id")
+    active = sales_mart.select("customer_id", "month_year").distinct().join(people, "customer_id")
+    buyers = active.groupBy("customer_unique_id").agg(F.min("month_year").alias("cohort_month"), F.collect_set("month_year").alias("months"))
+    number = lambda month: F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+    visits = buyers.select("cohort_month", F.explode("months").alias("month"))
+    counts = visits.groupBy("cohort_month", (number(F.col("month")) - number(F.col("cohort_month"))).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("n_buyers")
+    )
+    # the window runs over one row per cohort and month, and a cohort's first month has all its buyers
+    size = F.max("n_buyers").over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("retention_pct", percentage(F.col("n_buyers"), size)).orderBy("cohort_month", "months_since")
+
+
+def review_word_scores(order_reviews: DataFrame) -> DataFrame:
+    """Every word of the review titles and messages, with the number of scored reviews that hold
+    it and their mean score. Words are runs of letters in lower case; accents count."""
+    words = lambda text: F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(\p{L}+)"), 1)
+    said = F.concat(words("review_comment_title"), words("review_comment_message"))
+    held = order_reviews.where(F.col("review_score").isNotNull()).select(
+        "review_score", F.explode(F.array_distinct(F.transform(said, F.lower))).alias("word")
+    )
+    return held.groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("review_score").alias("avg_score"))

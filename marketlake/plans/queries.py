@@ -431,3 +431,24 @@ def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
     """Buyers with two or more orders per purchase year, and their share."""
     silver = _silver(spark, root)
     return analytics.repeat_buyers(marts.sales(silver["shop_orders"], silver["order_payments"]), silver["customers"])
+
+
+def buyer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers of each first-purchase month who come back in later months."""
+    silver = _silver(spark, root)
+    return analytics.buyer_retention(marts.sales(silver["shop_orders"], silver["order_payments"]), silver["customers"])
+
+
+# ---- payments and reviews ----
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payments don't add up to the price and freight of their lines."""
+    raw = _raw(spark, root)
+    items, payments = cleaning.typed_order_items(raw["order_items"]), cleaning.typed_payments(raw["order_payments"])
+    return analytics.payment_reconciliation(raw["shop_orders"], items, payments)
+
+
+def review_word_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Words of review texts with the mean score of the reviews that hold them."""
+    return analytics.review_word_scores(_raw(spark, root)["order_reviews"])
