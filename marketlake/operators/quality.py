@@ -1,7 +1,7 @@
 """Data-quality audits that return DataFrames instead of printing.
 
-Each audit scans a table once: null counts and duplicate counts are one aggregate per
-table, and join-key discovery measures every shared key of every table in one shuffle.
+Null counts and duplicate counts are one aggregate per table. Join-key discovery scans a table
+once for each of its shared keys and measures all of them in one shuffle.
 Feed them unrepaired tables, except duplicate_rows, which audits typed and repaired ones.
 """
 
