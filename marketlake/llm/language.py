@@ -35,6 +35,13 @@ UNDETERMINED = "und"
 FEATURES = 4096
 #: Rows of each language that a model is fitted on, about.
 ROWS_PER_LANGUAGE = 500
+#: Short texts say little about how well they fit a language. They count as if they had so many
+#: average features besides their own.
+AVERAGE_FEATURES = 40
+#: Fewer held-out texts than this are too few to tell which texts are in no language.
+LEAST_HELD_OUT = 100
+#: A text is in no language if it fits worse by this than the worst held-out text.
+MARGIN = 1.5
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else 32 if b < 97 or 122 < b < 128 else b for b in range(256)], np.uint32)
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
@@ -65,12 +72,14 @@ def _frequencies(texts: pa.Array) -> pa.Array:
 
 @dataclass
 class LanguageModel:
-    """For each pair of classes, the weights whose sum is positive for the first one."""
+    """For each pair of classes, the weights whose sum is positive for the first one. For each
+    language, the logarithm of how often its texts show each feature, less the average of that."""
 
     languages: dict[str, list[str]]
     pairs: list[tuple[str, str]] = field(default_factory=list)
     weights: np.ndarray = field(default_factory=lambda: np.zeros((FEATURES, 0), np.float32))
     intercepts: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    profiles: dict[str, np.ndarray] = field(default_factory=dict)
 
     def predict(self, margins: np.ndarray) -> tuple[str, float]:
         """The winner among families, then among its languages; the score is the product of
@@ -105,6 +114,10 @@ def train(labelled: DataFrame, per_language: int = ROWS_PER_LANGUAGE) -> Languag
         # the prefix keeps a family apart from a language of the same name
         families.setdefault(f"family {family_of(language)}", []).append(language)
     model = LanguageModel(families)
+    for language in set(languages):
+        usual = x[languages == language].mean(0)
+        rarity = np.log(usual + np.float32(1e-6))
+        model.profiles[language] = rarity - usual @ rarity
     groups = {f: np.isin(languages, members) for f, members in families.items()}
     groups |= {n: languages == n for members in families.values() for n in members}
     scale = np.float32(100)
@@ -126,11 +139,13 @@ def _has_letter(text: str | None) -> bool:
 
 
 def predict(text: Column | str, model: LanguageModel) -> Column:
-    """A struct of `lang` and `score` (0 to 1) per text, read whole. A null text and one without
-    any letter are `und` with score 0."""
+    """A struct of `lang`, `score` (0 to 1) and `fit` per text, read whole. The score says how
+    clearly the language won against others. The fit is about 0 for a usual text of that language
+    and falls with letter sequences that are rare in it. A null text and one without any letter
+    are `und` with score 0 and no fit."""
 
     def scored(texts: pa.Array) -> pa.Array:
-        langs, scores = [], []
+        langs, scores, fits = [], [], []
         for part in slices([pa.record_batch([texts], names=["text"])], "text"):
             data, starts = encoded(part["text"])
             ascii_letters = np.r_[0, np.cumsum(_LETTER[data])]
@@ -139,18 +154,29 @@ def predict(text: Column | str, model: LanguageModel) -> Column:
                 if not model.languages or ascii_letters[end] == ascii_letters[begin] and not _has_letter(part["text"][i].as_py()):
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
+                    fits.append(None)
                     continue
                 found = np.bincount(_features(data[begin:end]).ravel(), minlength=FEATURES).astype(np.float32)
                 lang, score = model.predict(found @ model.weights / found.sum() + model.intercepts)
                 langs.append(lang)
                 scores.append(score)
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+                fits.append(float(found @ model.profiles[lang] / (found.sum() + AVERAGE_FEATURES)))
+        columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.float64())]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "fit"])
 
-    return F.arrow_udf(scored, "lang string, score double")(text)
+    return F.arrow_udf(scored, "lang string, score double, fit double")(text)
 
 
 def keep_recognised(docs: DataFrame, per_language: int = ROWS_PER_LANGUAGE) -> DataFrame:
-    """The rows of `docs` whose text is in some language, by a model fitted on their own
-    labels. Null texts and texts without letters go; columns stay as they are."""
-    model = train(docs, per_language)
-    return docs.where(predict("text", model)["lang"] != UNDETERMINED)
+    """The rows of `docs` whose text is in a language of their own labels; columns stay as they are.
+
+    Null texts and texts without letters go, and so do texts that fit the language predicted for
+    them worse by MARGIN than any held-out labelled text does. With too few labels to set a limit,
+    every text with a letter stays."""
+    held_out = F.pmod(F.xxhash64("text", F.lit("held out")), F.lit(4)) == 0
+    model = train(docs.where(~held_out), per_language)
+    tested = sample_by_class(docs.select("text", "lang").where(held_out), "lang", "text", per_language)
+    seen, worst = tested.select(predict("text", model)["fit"].alias("fit")).agg(F.count("fit"), F.min("fit")).head()
+    if seen < LEAST_HELD_OUT:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(predict("text", model)["fit"] >= worst - MARGIN)

@@ -36,6 +36,18 @@ def test_personal_data(spark):
     assert personal_data.spans_of("1" * 100_000 + "a" * 100_000) == []
 
 
+def test_texts_in_no_language_go_and_others_stay(spark):
+    # invented texts; the last ones are deliberately random letters
+    rows = [(i, f"the {prose(i, 5 + i % 90)} with" if i % 2 else f"der {prose(i, 5 + i % 90)} und", "en" if i % 2 else "de") for i in range(800)]
+    draw = random.Random(5)
+    noise = [(900 + i, "".join(draw.choices("qwxzjyvpfgh ", k=400)), None) for i in range(5)]
+    schema = "doc_id long, text string, lang string"
+    docs = table(spark, [*rows, *noise, (990, None, "en"), (991, "12 !?", None), (992, "Ok.", None)], schema)
+    assert {r.doc_id for r in language.keep_recognised(docs).collect()} == {*range(800), 992}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language.keep_recognised(unlabelled).collect()} == {*range(800), *range(900, 905), 992}
+
+
 def test_languages_and_empty_training(spark):
     rows = [(i, f"the {prose(i, 9)} with" if i % 2 else f"der {prose(i, 9)} und", "en" if i % 2 else "de") for i in range(60)]
     docs = table(spark, [*rows, (98, None, "en"), (99, "12 !?", "de")], "doc_id long, text string, lang string")
