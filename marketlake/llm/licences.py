@@ -4,10 +4,14 @@ Every text is covered by overlapping windows. A template is retrieved for a wind
 HASHES minima over their shingles agree. A window that holds a whole template shares at least
 two fifths of its shingles with it, so all minima differ with a chance below one in a million.
 The template's shingles are then looked up in the window itself.
+
+Names of licences differ in a word or a number, which is a small part of a notice. So the part of
+a template in square brackets must stand in the text word for word.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,23 +21,51 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.text import NOT_ALPHANUMERIC, encoded, slices, words
 
+
+def _gnu(name: str, version: str) -> tuple[str, ...]:
+    """Notices of one version of a licence of the GNU project."""
+    return (
+        f"[{name}, version {version}]",
+        f"[{name} v{version}]",
+        f"[version {version} of the {name}]",
+        f"you can redistribute it and/or modify it under the terms of the [{name}] as published by the Free Software "
+        f"Foundation, either [version {version} of the License]",
+    )
+
+
 #: Notices as they are published with works under each licence.
 TEMPLATES = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction")),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", (
+    "ISC": ("Released under the ISC License.", "Licensed under the ISC License.", (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, [provided that the above copyright notice] and this permission notice appear in all copies")),
+    "Apache-2.0": ("Licensed under the [Apache License, Version 2.0]", (
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at")),
-    "GPL-3.0": ("licensed under the GNU General Public License, version 3", (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License")),
+    "GPL-2.0": _gnu("GNU General Public License", "2"),
+    "GPL-3.0": ("licensed under the [GNU General Public License, version 3]", *_gnu("GNU General Public License", "3")),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
     "BSD": ("Released under the BSD License.", (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met")),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]",),
+    "EPL-1.0": ("[Eclipse Public License v1.0]", "[Eclipse Public License, version 1.0]"),
+    "EPL-2.0": ("[Eclipse Public License v2.0]", "[Eclipse Public License v. 2.0]", "[Eclipse Public License, version 2.0]", "[Eclipse Public License 2.0]"),
+    "CC0-1.0": ("[CC0 1.0 Universal]", "Licensed under [CC0 1.0]", "Released under [CC0 1.0]", "[Creative Commons Zero v1.0 Universal]"),
+} | {
+    f"CC-{short}-4.0": (f"Licensed under [CC {short} 4.0]", f"[Creative Commons {name} 4.0 International] License")
+    for short, name in {
+        "BY": "Attribution",
+        "BY-SA": "Attribution-ShareAlike",
+        "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }.items()
 }
 SHINGLE_WORDS = 2
 HASHES = 32
@@ -48,6 +80,8 @@ class _Template:
     licence: str
     shingles: np.ndarray
     minima: np.ndarray
+    #: Hashes of the words of each part that must stand in the text word for word.
+    exact: list[np.ndarray]
 
 
 def _functions() -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +99,8 @@ def _by_size(templates: dict[str, tuple[str, ...]]) -> dict[int, list[_Template]
             shingles = np.unique(words(data, starts, NOT_ALPHANUMERIC).runs(SHINGLE_WORDS)[0])
             size = max(4, 1 << (len(shingles) - 1).bit_length())
             minima = ((shingles[:, None] ^ flips) * factors).min(0)
-            out.setdefault(size, []).append(_Template(licence, shingles, minima))
+            exact = [words(*encoded(pa.array([part])), NOT_ALPHANUMERIC).hashes for part in re.findall(r"\[(.*?)\]", notice)]
+            out.setdefault(size, []).append(_Template(licence, shingles, minima, exact))
     return out
 
 
@@ -80,10 +115,19 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _holds(hashes: np.ndarray, part: np.ndarray) -> bool:
+    """Whether the words of `part` stand in a row somewhere in `hashes`."""
+    starts = np.arange(max(0, len(hashes) - len(part) + 1))
+    for k, word in enumerate(part):
+        starts = starts[hashes[starts + k] == word]
+    return len(starts) > 0
+
+
 def find(text: Column | str, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> Column:
     """Per text an array of (licence, contained, first_word, end_word): the best match of each
     licence whose template it contains by CONTAINED or more, with the range of words between the
-    first and last shingle of the template. Null and empty texts have none."""
+    first and last shingle of the template. Where templates of several licences match the same
+    words, the one that fits best counts. Null and empty texts have none."""
     by_size = _by_size(templates)
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -94,6 +138,7 @@ def find(text: Column | str, templates: dict[str, tuple[str, ...]] = TEMPLATES)
             found = words(data, starts, NOT_ALPHANUMERIC)
             shingles, at = found.runs(SHINGLE_WORDS)
             best: dict[tuple[int, str], tuple[float, int, int]] = {}
+            matches = []
             candidates = set()
             for k in range(HASHES if len(shingles) else 0):
                 hashed = (shingles ^ flips[k]) * factors[k]
@@ -111,10 +156,18 @@ def find(text: Column | str, templates: dict[str, tuple[str, ...]] = TEMPLATES)
                 for doc in np.unique(found.doc[at[hit]]):
                     own = hit[found.doc[at[hit]] == doc]
                     contained = len(np.unique(shingles[own])) / len(template.shingles)
-                    if contained >= CONTAINED:
-                        first, end = at[own[0]] - found.first[doc], at[own[-1]] - found.first[doc] + SHINGLE_WORDS
-                        key = (int(doc), template.licence)
-                        best[key] = max(best.get(key, (0.0, 0, 0)), (contained, -int(first), int(end)))
+                    span = found.hashes[at[own[0]] : at[own[-1]] + SHINGLE_WORDS]
+                    if contained >= CONTAINED and all(_holds(span, part) for part in template.exact):
+                        matches.append((-contained, -len(template.shingles), template.licence, int(doc), at[own]))
+            taken = np.full(len(found.hashes), None, object)
+            for contained, _, licence, doc, place in sorted(matches, key=lambda m: (*m[:4], m[4][0])):
+                # a shingle belongs to the licence that fits best there
+                free = np.array([t is None or t == licence for t in taken[place]])
+                if free.any():
+                    taken[place[free]] = licence
+                    first, end = place[0] - found.first[doc], place[-1] - found.first[doc] + SHINGLE_WORDS
+                    key = (doc, licence)
+                    best[key] = max(best.get(key, (0.0, 0, 0)), (-contained, -int(first), int(end)))
             rows: list[list[dict]] = [[] for _ in range(part.num_rows)]
             for (doc, licence), (contained, first, end) in sorted(best.items()):
                 rows[doc].append({"licence": licence, "contained": contained, "first_word": -first, "end_word": end})

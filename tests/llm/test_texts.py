@@ -88,6 +88,32 @@ def test_licences(spark):
     assert [(r.doc_id, r.licence) for r in licences.notices(docs).collect()] == [(1, "MIT")]
 
 
+def test_licences_with_similar_names(spark):
+    notices = {
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["CC-BY-NC-4.0"],
+        "licensed under a Creative Commons Attribution 4.0 International License": ["CC-BY-4.0"],
+        "licensed under a Creative Commons Attribution 3.0 International License": [],
+        "licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "licensed under the GNU General Public License, version 3": ["GPL-3.0"],
+        "licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0"],
+        "licensed under the GNU Affero General Public License v3.0": ["AGPL-3.0"],
+        "it under the terms of the GNU General Public License version 2 or the GNU Lesser General Public License version 3": ["GPL-2.0", "LGPL-3.0"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Licensed under CC BY-NC-SA 4.0. Released under the ISC License.": ["CC-BY-NC-SA-4.0", "ISC"],
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0": ["Apache-2.0", "MIT"],
+        "Eclipse Public License v2.0 and CC0 1.0 Universal": ["CC0-1.0", "EPL-2.0"],
+    }
+    docs = table(spark, [(i, f"{prose(i, 60)} {t} {prose(i + 99, 60)}") for i, t in enumerate(notices)])
+    found = {i: [] for i in range(len(notices))}
+    for row in licences.notices(docs).collect():
+        found[row.doc_id].append(row.licence)
+    assert dict(zip(notices, map(sorted, found.values()))) == notices
+    # the better-fitting template wins where both match
+    templates = {"long": ("free for any use by anyone at home or at work",), "short": ("free for any use by anyone",)}
+    both = docs.limit(1).select(licences.find(F.lit(f"{prose(1, 9)} {templates['long'][0]}"), templates).alias("found")).head()
+    assert [f.licence for f in both.found] == ["long"]
+
+
 def test_toxicity(spark):
     rows = [(i, prose(i, 30) + (" rotten" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     docs = table(spark, [*rows, (999, None, None)], "doc_id long, text string, toxic int")
