@@ -28,9 +28,33 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an IBAN by the country that it starts with.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH CR HR LI LV",
+    22: "BG BH DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_ACCOUNTS = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+# A lookahead, so that an account is also found behind a word that looks like the start of one.
+_IBAN = re.compile(rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_ACCOUNTS})(?![A-Za-z0-9]))")
+# The word may end a longer name (API_TOKEN) and may stand in quotes, as in JSON.
 _SECRET = re.compile(
-    r"(?i)\b(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)\b[ \t]{0,8}[=:][ \t]{0,8}[\"']?([A-Za-z0-9_/+=-]{16,})"
+    r"(?i)(?<![^\W_])(?:token|secret|password|passwd|(?:api|access|secret)[_ -]?key)[\"']?[ \t]{0,8}[=:][ \t]{0,8}[\"']?([A-Za-z0-9_/+=-]{16,})"
 )
 
 #: Words that make a kind likelier when they stand within CONTEXT characters before a span.
@@ -87,8 +111,8 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
             if 10 <= sum(map(str.isdigit, m[0])) <= 15:
                 yield "phone", *m.span()
     for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+        if mod97(m[1].replace(" ", "")):
+            yield "iban", *m.span(1)
     for m in _SECRET.finditer(text):
         yield "secret", *m.span(1)
 

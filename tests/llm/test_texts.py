@@ -36,6 +36,18 @@ def test_personal_data(spark):
     assert personal_data.spans_of("1" * 100_000 + "a" * 100_000) == []
 
 
+def test_accounts_and_credentials_in_their_usual_surroundings():
+    # invented accounts and credentials
+    account, key = "DE89370400440532013000", "Zx81" * 6
+    for text in (f"{account} BIC: COBADEFF", f"IBAN {account} EUR 250", f"NO12 {account} GB82 WEST 1234 5698 7654 32 OK"):
+        assert account in [text[a:b] for k, a, b, _ in personal_data.spans_of(text) if k == "iban"]
+    assert "GB82 WEST 1234 5698 7654 32" in [text[a:b] for _, a, b, _ in personal_data.spans_of(text)]
+    assert personal_data.spans_of(f"{account}7") == []
+    for before in ('token = "', "API_TOKEN=", "aws_secret_access_key=", '{"password": "', "SECRET_KEY: '"):
+        assert [(k, a) for k, a, _, _ in personal_data.spans_of(f"{before}{key}")] == [("secret", len(before))]
+    assert personal_data.spans_of(f"mytoken={key}") == personal_data.spans_of(f"tokens={key}") == []
+
+
 def test_texts_in_no_language_go_and_others_stay(spark):
     # invented texts; the last ones are deliberately random letters
     rows = [(i, f"the {prose(i, 5 + i % 90)} with" if i % 2 else f"der {prose(i, 5 + i % 90)} und", "en" if i % 2 else "de") for i in range(800)]
