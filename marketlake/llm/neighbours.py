@@ -5,8 +5,8 @@ NN-descent rests on the idea that neighbours of a neighbour are likely neighbour
 brings the neighbours of every vector together, in both directions, compares them with each
 other and keeps the best that each has met. Equal vectors are one node of the graph.
 
-The graph and the search compare vectors rounded to a byte per dimension, which keeps the data
-that moves between machines small. Final scores come from the original vectors.
+All comparisons are in double precision and of the vectors as given, to single precision. In a
+group of nearly equal vectors any coarser rounding would hide which ones are nearest.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ NOTED = 4
 #: Nodes that a search keeps and follows for each query.
 BEAM = 24
 
-_LINKS = "node long, other long, score float"
+_LINKS = "node long, other long, score double"
 
 
 def usable(rows: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -48,17 +48,18 @@ def _matrix(column: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.n
 
 
 def _close(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array((_of_units(a) * _of_units(b)).sum(1), pa.float32())
+    return pa.array((_of_units(a) * _of_units(b)).sum(1), pa.float64())
 
 
 def _units(vectors: pa.Array) -> pa.Array:
     x = _matrix(vectors)
-    x *= 127 / np.abs(x).max(1, keepdims=True, initial=0)
-    return pa.array([row.tobytes() for row in np.rint(x).astype(np.int8)], pa.binary())
+    # a power of two keeps every digit and brings large and small vectors into range
+    x = np.ldexp(x, -np.frexp(np.abs(x).max(1, keepdims=True, initial=0))[1])
+    return pa.array([row.tobytes() for row in x.astype(np.float32)], pa.binary())
 
 
 def _of_units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    x = np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
+    x = np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1).astype(np.float64)
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
@@ -140,7 +141,7 @@ def _both_ways(graph: DataFrame) -> DataFrame:
 def build_graph(units: DataFrame) -> DataFrame:
     """Links (node, other, score) to about the DEGREE nearest of each node, by NN-descent.
 
-    `units` has node and unit, the rounded vector. The first links come from blocks of
+    `units` has node and unit, the packed vector. The first links come from blocks of
     vectors that are neighbours along a random direction."""
     graph = None
     for seed in range(STARTS):
@@ -172,12 +173,12 @@ def search(graph: DataFrame, units: DataFrame, queries: DataFrame) -> DataFrame:
     it ends when there are none. The node itself is part of the result."""
     links = kept(_both_ways(graph))
     asked = kept(queries.join(units, "node").select("query", "node", F.col("unit").alias("wanted")))
-    pool = asked.select("query", F.col("node").alias("other"), F.lit(1.0).cast("float").alias("score"), F.lit(False).alias("followed"))
+    pool = asked.select("query", F.col("node").alias("other"), F.lit(1.0).alias("score"), F.lit(False).alias("followed"))
     while True:
         ahead = pool.where("not followed").select("query", F.col("other").alias("node"))
         reached = ahead.join(links, "node").select("query", "other").distinct().join(pool.select("query", "other"), ["query", "other"], "left_anti")
         reached = reached.join(units.withColumnRenamed("node", "other"), "other").join(asked.select("query", "wanted"), "query")
-        new = reached.select("query", "other", F.arrow_udf(_close, "float")("wanted", "unit").alias("score"), F.lit(False).alias("followed"))
+        new = reached.select("query", "other", F.arrow_udf(_close, "double")("wanted", "unit").alias("score"), F.lit(False).alias("followed"))
         pool = kept(_nearest(pool.withColumn("followed", F.lit(True)).unionAll(new), BEAM, by="query"))
         if pool.where("not followed").isEmpty():
             return pool.select("query", "other")

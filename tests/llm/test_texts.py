@@ -182,6 +182,19 @@ def test_neighbours(spark):
     assert hits >= 27 and {r.query_id for r in got} == set(range(0, 300, 50))
 
 
+def test_neighbours_among_near_copies(spark):
+    draw = np.random.default_rng(4)
+    vectors = np.concatenate([draw.normal(size=16) + 1e-3 * draw.normal(size=(1500, 16)), draw.normal(size=(500, 16))]).astype(np.float32)
+    rows = table(spark, [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(rows, F.col("vec_id") % 50 == 0).where("query_id < 1500").collect()
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    near = unit[:1500:50] @ unit.T
+    near[np.arange(30), np.arange(0, 1500, 50)] = -2
+    exact = {(50 * q, int(i)) for q, order in enumerate(np.argsort(-near, axis=1)[:, :5]) for i in order}
+    recall = len(exact & {(r.query_id, r.vec_id) for r in got}) / len(exact)
+    assert recall >= 0.9, recall
+
+
 def test_leaks(spark):
     item, short = prose(1, 30), "quite odd phrase"
     docs = table(spark, [(1, f"{prose(5, 9)} {item[20:]}"), (2, f"x {short.upper()} y"), (3, prose(9, 40)), (4, None), (5, "")])
