@@ -147,8 +147,14 @@ def find(text: Column | str, templates: dict[str, tuple[str, ...]] = TEMPLATES)
                     # the last window may start anywhere, so that the end of the text is covered
                     least = _least(hashed, size + stride)
                     starts_at = np.append(np.arange(0, len(least), stride), len(least) - 1)
-                    for number, template in enumerate(known):
-                        candidates |= {(size, number, s) for s in starts_at[least[starts_at] == template.minima[k]].tolist()}
+                    smallest = least[starts_at]
+                    minima = np.array([template.minima[k] for template in known])
+                    # the low bits rule out nearly all windows at once
+                    likely = np.zeros(1 << 16, bool)
+                    likely[minima & np.uint64(0xFFFF)] = True
+                    for at_window in np.flatnonzero(likely[smallest & np.uint64(0xFFFF)]):
+                        same = np.flatnonzero(minima == smallest[at_window])
+                        candidates |= {(size, int(number), int(starts_at[at_window])) for number in same}
             for size, number, begin in candidates:
                 template = by_size[size][number]
                 window = slice(begin, begin + size + size // 4)
