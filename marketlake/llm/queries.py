@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import byte_pairs, contamination, language, licences, near_duplicates, neighbours, personal_data, repeats, toxicity
+from marketlake.llm import byte_pairs, clusters, collocations, contamination, language, licences, near_duplicates, neighbours, personal_data, repeats, token_counts, toxicity
 from marketlake.llm.tables import read
 
 
@@ -97,3 +97,21 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in every document, one row per document and licence."""
     return licences.notices(read(spark, root, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its one of 40 clusters, after five rounds."""
+    return clusters.cluster_report(read(spark, root, "embeddings"), k=40, rounds=5, seed=2)
+
+
+def token_budgets(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it passes the context length of 1,024 tokens.
+    The tokenizer file defaults to the public one in TOKENIZER_DIR."""
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        found = token_counts.count_tokens(read(spark, root, "documents"), file.read())
+    return found.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def collocated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations.collocations(read(spark, root, "documents"))

@@ -161,3 +161,42 @@ def groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
             last = key
     if held:
         yield pa.Table.from_batches(held)
+
+
+def cut_out(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The texts from each `begin` to `end` in UTF-8 bytes."""
+    ends = np.cumsum(end - begin)
+    n = int(ends[-1]) if len(ends) else 0
+    at = np.arange(n) + np.repeat(begin - np.append(0, ends[:-1]), end - begin)
+    offsets = np.append(0, ends).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[at].tobytes())]
+    return pa.LargeStringArray.from_buffers(len(begin), buffers[1], buffers[2]).cast(pa.string())
+
+
+class Tally:
+    """Distinct strings with their 64-bit hashes and how often each has occurred."""
+
+    def __init__(self) -> None:
+        self.hashes, self.counts, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.texts: list[pa.Array] = []
+
+    def add(self, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, data: np.ndarray) -> None:
+        """Count the strings from each `begin` to `end` of `data`, which have these hashes."""
+        found, at, n = np.unique(hashes, return_index=True, return_counts=True)
+        place = np.searchsorted(self.hashes, found)
+        held = np.zeros(len(found), bool)
+        inside = place < len(self.hashes)
+        held[inside] = self.hashes[place[inside]] == found[inside]
+        self.counts[place[held]] += n[held]
+        new, size = ~held, len(self.hashes)
+        self.texts.append(cut_out(data, begin[at[new]], end[at[new]]))
+        self.hashes = np.insert(self.hashes, place[new], found[new])
+        self.counts = np.insert(self.counts, place[new], n[new])
+        self.number = np.insert(self.number, place[new], size + np.arange(new.sum()))
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def strings(self) -> pa.Array:
+        """The strings in the order of `hashes`."""
+        return pa.concat_arrays(self.texts).take(pa.array(self.number)) if self.texts else pa.array([], pa.string())
