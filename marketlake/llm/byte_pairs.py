@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -80,6 +81,7 @@ class Vocabulary:
         pairs.sort()
         self.keys = np.array([k for k, _ in pairs] + [_NONE << 18])
         self.merged = np.array([r for _, r in pairs] + [_NONE])
+        self.bytes = pa.array(self.tokens, pa.binary())
         self.remembered: dict[str, bytes] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -176,26 +178,43 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode(text: Column | str, ranks: bytes) -> Column:
-    """Token ids of each whole text, as an array of integers. Null and empty texts have none."""
+def _encoded(texts: pa.Array, ranks: bytes) -> pa.Array:
+    out = []
+    for part in slices([pa.record_batch([texts.fill_null("")], names=["text"])], "text", SLICE_BYTES):
+        packed = vocabulary(ranks).encode(part["text"].to_pylist())
+        offsets = np.cumsum([0, *map(len, packed)]) // 4
+        ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
+        out.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids))
+    return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+
+
+def _decoded(arrays: pa.Array, ranks: bytes) -> pa.Array:
+    """The bytes of all tokens are laid end to end once; each text is a stretch of them."""
+    ids, lengths = arrays.flatten(), arrays.value_lengths().fill_null(0).to_numpy()
+    found = vocabulary(ranks).bytes.take(ids)
+    ends = np.frombuffer(found.buffers()[1], np.int32)[found.offset : found.offset + len(found) + 1]
+    offsets = ends[np.append(0, np.cumsum(lengths))] if len(found) else np.zeros(len(arrays) + 1, np.int32)
+    present = arrays.is_valid()
+    texts = pa.Array.from_buffers(pa.binary(), len(arrays), [None, pa.py_buffer(np.ascontiguousarray(offsets)), found.buffers()[2]])
+    return texts if not arrays.null_count else pc.if_else(present, texts, pa.scalar(None, pa.binary()))
 
-    def encoded(texts: pa.Array) -> pa.Array:
-        out = []
-        for part in slices([pa.record_batch([texts.fill_null("")], names=["text"])], "text", SLICE_BYTES):
-            packed = vocabulary(ranks).encode(part["text"].to_pylist())
-            offsets = np.cumsum([0, *map(len, packed)]) // 4
-            ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-            out.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
-    return F.arrow_udf(encoded, "array<int>")(text)
+def encode(text: Column | str, ranks: bytes) -> Column:
+    """Token ids of each whole text, as an array of integers. Null and empty texts have none."""
+    return F.arrow_udf(lambda texts: _encoded(texts, ranks), "array<int>")(text)
 
 
 def decode(ids: Column | str, ranks: bytes) -> Column:
     """The UTF-8 bytes that each array of token ids stands for. Null has none."""
+    return F.arrow_udf(lambda arrays: _decoded(arrays, ranks), "binary")(ids)
+
+
+def encode_and_decode(text: Column | str, ranks: bytes) -> Column:
+    """A struct of `ids`, as by `encode`, and `decoded`, the bytes that they stand for. Each text is
+    encoded once, which two calls on the same text don't promise."""
 
-    def decoded(arrays: pa.Array) -> pa.Array:
-        token = vocabulary(ranks).tokens.__getitem__
-        return pa.array([b"".join(map(token, (a.values or pa.array([])).to_pylist())) for a in arrays], pa.binary())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, ranks)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, ranks)], ["ids", "decoded"])
 
-    return F.arrow_udf(decoded, "binary")(ids)
+    return F.arrow_udf(both, "ids array<int>, decoded binary")(text)

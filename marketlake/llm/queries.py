@@ -66,9 +66,8 @@ def document_tokens(spark: SparkSession, root: str, ranks_file: str | None = Non
     """Token count and digests of the token ids of every document and of the bytes that they
     decode to. The vocabulary file defaults to the public one in TOKENIZER_DIR."""
     ranks = byte_pairs.read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    found = read(spark, root, "documents").select("doc_id", byte_pairs.encode("text", ranks).alias("ids"))
-    found = found.withColumn("decoded", byte_pairs.decode("ids", ranks))
-    return found.select(
+    found = read(spark, root, "documents").select("doc_id", byte_pairs.encode_and_decode("text", ranks).alias("found"))
+    return found.select("doc_id", "found.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
