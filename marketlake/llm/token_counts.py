@@ -27,12 +27,12 @@ from marketlake.llm.tables import kept
 from marketlake.llm.text import Tally, encoded, prefix_hashes, range_hashes, slices
 
 #: A pre-token is common if it makes up one part in COMMON of all pre-tokens, or more.
-COMMON = 250_000
+COMMON = 4_000_000
 #: Distinct pre-tokens that a task holds at most before it passes them on.
 HELD = 1_000_000
 
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
-_COUNTED = "known long, rare array<struct<hash: long, n: int>>"
+_COUNTED = pa.struct({"known": pa.int64(), "hash": pa.list_(pa.int64()), "n": pa.list_(pa.int32())})
 
 
 @lru_cache(maxsize=1)
@@ -161,15 +161,15 @@ def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
             place = np.minimum(np.searchsorted(hashes, found), max(len(hashes) - 1, 0))
             held = hashes[place] == found if len(hashes) else np.zeros(len(found), bool)
             known = known + np.bincount(text[held], n[held] * tokens[place[held]], part.num_rows).astype(np.int64)
-            offsets = np.searchsorted(text[~held], np.arange(part.num_rows + 1)).astype(np.int32)
-            rare = pa.StructArray.from_arrays([pa.array(found[~held]), pa.array(n[~held].astype(np.int32))], ["hash", "n"])
-            out.append(pa.StructArray.from_arrays([pa.array(known), pa.ListArray.from_arrays(pa.array(offsets), rare)], ["known", "rare"]))
-        return pa.concat_arrays(out) if out else pa.array([], pa.struct([("known", pa.int64()), ("rare", pa.list_(pa.struct([("hash", pa.int64()), ("n", pa.int32())])))]))
+            offsets = pa.array(np.searchsorted(text[~held], np.arange(part.num_rows + 1)).astype(np.int32))
+            rare = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (found[~held], n[~held].astype(np.int32))]
+            out.append(pa.StructArray.from_arrays([pa.array(known), *rare], ["known", "hash", "n"]))
+        return pa.concat_arrays(out) if out else pa.array([], _COUNTED)
 
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     # the row number stays the same because the rows are written before it is used
-    found = docs.select("doc_id", size.alias("n_bytes"), F.monotonically_increasing_id().alias("row"), F.arrow_udf(counted, _COUNTED)("text").alias("found"))
+    found = docs.select("doc_id", size.alias("n_bytes"), F.monotonically_increasing_id().alias("row"), F.arrow_udf(counted, "known long, hash array<long>, n array<int>")("text").alias("found"))
     found = kept(found.select("doc_id", "n_bytes", "row", "found.*"))
-    rest = found.select("row", F.inline("rare")).join(sizes.select("hash", "tokens"), "hash")
+    rest = found.select("row", F.inline(F.arrays_zip("hash", "n"))).join(sizes.select("hash", "tokens"), "hash")
     rest = rest.groupBy("row").agg(F.sum(F.col("n") * F.col("tokens")).alias("rest"))
     return found.join(rest, "row", "left").select("doc_id", "n_bytes", (F.col("known") + F.coalesce("rest", F.lit(0))).alias("n_tokens"))
