@@ -290,3 +290,23 @@ def review_word_scores(order_reviews: DataFrame) -> DataFrame:
         "review_score", F.explode(F.array_distinct(F.transform(said, F.lower))).alias("word")
     )
     return held.groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("review_score").alias("avg_score"))
+
+
+def category_pairs(products_sellers_mart: DataFrame) -> DataFrame:
+    """Pairs of English product categories that occur together in an order: category_a (the smaller),
+    category_b, n_orders that hold both, and lift, above 1 where that is more often than by chance.
+
+    Several lines of one category count once, and lines without a category don't count. Orders with
+    the same categories are counted together before they are paired, and an order has at most as many
+    categories as there are, so an order with very many lines makes no more pairs than others."""
+    held = products_sellers_mart.where(F.col("product_category_name_english").isNotNull())
+    baskets = held.groupBy("order_id").agg(F.array_sort(F.collect_set("product_category_name_english")).alias("held"))
+    baskets = baskets.groupBy("held").agg(F.count(F.lit(1)).alias("n"))
+    after = lambda a, i: F.transform(F.slice("held", i + 1, F.size("held")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    pairs = baskets.select("n", F.inline(F.flatten(F.transform("held", after)))).groupBy("a", "b").agg(F.sum("n").alias("n_orders"))
+    # a category paired with itself gives the orders that hold it
+    alone = pairs.where("a = b")
+    first, second = (alone.select(c, F.col("n_orders").alias(f"n_{c}")) for c in ("a", "b"))
+    lift = F.col("n_orders") * baskets.agg(F.sum("n")).scalar() / (F.col("n_a") * F.col("n_b"))
+    both = pairs.where("a < b").join(first, "a").join(second, "b")
+    return both.select(F.col("a").alias("category_a"), F.col("b").alias("category_b"), "n_orders", lift.alias("lift"))

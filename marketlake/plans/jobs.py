@@ -5,7 +5,7 @@ job stopped part-way leaves the previous layer readable and a rerun replaces it
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import cleaning, kpis, marts, quality
 from marketlake.schemas import GOLD_TABLES, RAW_TABLES, SILVER_TABLES
 from marketlake.sources import read_layer, read_raw_exports, write_layer
+from marketlake.sources.lake import reusable
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -28,26 +29,18 @@ def layer_report(spark: SparkSession, lake_root: str, layer: str, names: Iterabl
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
-def reusable(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate used by several writes: a reliable checkpoint in the
-    session's checkpoint folder when one is set (it survives lost executors and cuts the
-    lineage), else the plan itself, recomputed by each use."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def build_bronze(
     spark: SparkSession,
     raw_root: str,
     lake_root: str,
     manifest: Mapping[str, str] | None = None,
     infer: bool = False,
+    single_line_tables: Collection[str] = (),
 ) -> DataFrame:
     """Load the raw CSV exports into bronze unchanged, one Parquet table per export, and
-    report their row counts. Types are declared unless `infer` is set."""
-    raw = read_raw_exports(spark, raw_root, manifest, infer=infer)
+    report their row counts. Types are declared unless `infer` is set. Large files are split
+    across tasks only for `single_line_tables`, whose texts hold no line breaks."""
+    raw = read_raw_exports(spark, raw_root, manifest, infer=infer, single_line_tables=single_line_tables)
     run_id = write_layer(raw, lake_root, BRONZE)
     return layer_report(spark, lake_root, BRONZE, raw.keys(), run_id)
 
@@ -103,11 +96,18 @@ def headline_from_gold(spark: SparkSession, lake_root: str) -> DataFrame:
     return kpis.headline_kpis(gold["sales"], gold["deliveries_reviews"], gold["products_sellers"])
 
 
-def run_lake(spark: SparkSession, raw_root: str, lake_root: str, manifest: Mapping[str, str] | None = None) -> DataFrame:
+def run_lake(
+    spark: SparkSession,
+    raw_root: str,
+    lake_root: str,
+    manifest: Mapping[str, str] | None = None,
+    single_line_tables: Collection[str] = (),
+) -> DataFrame:
     """Raw to bronze, bronze to silver, silver to gold, each layer re-read from the one
-    written before it. Returns (layer, table, n_rows) for every written table."""
+    written before it. Returns (layer, table, n_rows) for every written table. For
+    `single_line_tables` see `build_bronze`."""
     reports = [
-        (BRONZE, build_bronze(spark, raw_root, lake_root, manifest)),
+        (BRONZE, build_bronze(spark, raw_root, lake_root, manifest, single_line_tables=single_line_tables)),
         (SILVER, build_silver(spark, lake_root)),
         (GOLD, build_gold(spark, lake_root)),
     ]

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import analytics, cleaning, kpis, marts, quality
+from marketlake.operators import analytics, buyers, cleaning, kpis, marts, places, promises, quality
 from marketlake.plans import jobs
 from marketlake.schemas import RAW_TABLES
 from marketlake.sources import read_tables
@@ -452,3 +452,34 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def review_word_scores(spark: SparkSession, root: str) -> DataFrame:
     """Words of review texts with the mean score of the reviews that hold them."""
     return analytics.review_word_scores(_raw(spark, root)["order_reviews"])
+
+
+# ---- buyers, places and promises ----
+
+
+def buyer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and money of every buyer, with a score from 1 to 5 for each."""
+    raw, silver = _raw(spark, root), _silver(spark, root)
+    return buyers.buyer_rfm_scores(raw["shop_orders"], silver["order_payments"], raw["customers"])
+
+
+def city_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """The standard name of every city as it is spelt in customers, sellers and GPS points."""
+    return places.city_spellings(_raw(spark, root))
+
+
+def open_order_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Orders still under way with their risk of arriving late."""
+    raw = _raw(spark, root)
+    return promises.open_order_risk(raw["shop_orders"], cleaning.typed_order_items(raw["order_items"]))
+
+
+def delivery_time_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of orders that arrive within so many days, per customer state."""
+    raw = _raw(spark, root)
+    return promises.delivery_time_curve(raw["shop_orders"], raw["customers"])
+
+
+def category_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Product categories that are bought together in one order."""
+    return analytics.category_pairs(_gold(spark, root)["products_sellers"])

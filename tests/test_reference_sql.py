@@ -11,8 +11,8 @@ from marketlake.plans.sql import all_query_sql
 from tests.conftest import data_dir, duck_over
 
 SQL = all_query_sql()
-# JVM and C math libraries may differ in the last bit of sin, cos and asin.
-TRIG = {"delivery_distance"}
+# The last bit may differ: of sin, cos and asin, and of products taken in another order.
+ROUNDED = {"delivery_distance", "delivery_time_curve"}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -29,7 +29,7 @@ def test_matches_reference_sql(spark, folder, name):
     assert df.columns == [d[0] for d in result.description]
     expected = result.fetchall()
     rows = [tuple(r) for r in df.collect()]
-    only_spark, only_duck = diff_rows(rows, expected, 12 if name in TRIG else None)
+    only_spark, only_duck = diff_rows(rows, expected, 12 if name in ROUNDED else None)
     assert not only_spark and not only_duck, (list(only_spark)[:3], list(only_duck)[:3])
 
 
@@ -39,5 +39,5 @@ def test_every_exact_query_has_sql():
         and getattr(getattr(queries, n), "__module__", "") == queries.__name__
     }
     no_fixed_result = {"bronze_audit"}
-    checked_elsewhere = {"approx_delivery_days_quantiles", "approx_monthly_active_buyers", "review_score_model"}
+    checked_elsewhere = {"approx_delivery_days_quantiles", "approx_monthly_active_buyers", "review_score_model", "open_order_risk"}
     assert exact - no_fixed_result - checked_elsewhere == set(SQL)

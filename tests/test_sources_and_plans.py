@@ -63,3 +63,26 @@ def test_csv_streams_read_as_batches_do(spark, tmp_path):
     (tmp_path / "in" / "b.csv").write_text(header + good.replace("2021-01-05", "no-date"))
     with pytest.raises(StreamingQueryException):
         ingest(stream, str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
+
+
+def test_single_line_exports_are_split_across_tasks(spark, tmp_path):
+    from marketlake.plans import jobs
+    from marketlake.sources import read_layer
+
+    folder = tmp_path / "raw" / "category_names"
+    folder.mkdir(parents=True)
+    lines = [f"name{i},english{i}" for i in range(2000)]
+    (folder / "export.csv").write_text("\n".join(["product_category_name,product_category_name_english", *lines]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        parts = {}
+        for single in ((), ("category_names",)):
+            lake = str(tmp_path / f"lake{len(single)}")
+            jobs.build_bronze(spark, str(tmp_path / "raw"), lake, {"category_names": "category_names"}, single_line_tables=single)
+            names = read_layer(spark, lake, "bronze", ["category_names"])["category_names"]
+            assert names.distinct().count() == 2000
+            parts[single] = len(names.inputFiles())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts[()] == 1 and parts[("category_names",)] > 1
