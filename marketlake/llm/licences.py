@@ -5,6 +5,9 @@ HASHES minima over their shingles agree. A window that holds a whole template sh
 two fifths of its shingles with it, so all minima differ with a chance below one in a million.
 The template's shingles are then looked up in the window itself.
 
+Minima can only agree in a window that holds the template's own minimal shingle. These shingles are
+few and looked up first, so most of a text needs no minima at all.
+
 Names of licences differ in a word or a number, which is a small part of a notice. So the part of
 a template in square brackets must stand in the text word for word.
 """
@@ -24,7 +27,12 @@ from marketlake.llm.text import NOT_ALPHANUMERIC, encoded, slices, words
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:
     """Notices of one version of a licence of the GNU project."""
+    short = "".join(word[0] for word in name.replace("GNU", "").split())
     return (
+        f"under the [{short}v{version}]",
+        f"[{short}v{version}] license",
+        f"[{short} v{version}]",
+        f"[{name} {version}]",
         f"[{name}, version {version}]",
         f"[{name} v{version}]",
         f"[version {version} of the {name}]",
@@ -35,13 +43,13 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
 
 #: Notices as they are published with works under each licence.
 TEMPLATES = {
-    "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", (
+    "MIT": ("[MIT License]", (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction")),
-    "ISC": ("Released under the ISC License.", "Licensed under the ISC License.", (
+    "ISC": ("[ISC License]", (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, [provided that the above copyright notice] and this permission notice appear in all copies")),
-    "Apache-2.0": ("Licensed under the [Apache License, Version 2.0]", (
+    "Apache-2.0": ("[Apache License, Version 2.0]", "[Apache License 2.0]", "[Apache 2.0] License", "[Apache License v2.0]", (
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at")),
     "GPL-2.0": _gnu("GNU General Public License", "2"),
     "GPL-3.0": ("licensed under the [GNU General Public License, version 3]", *_gnu("GNU General Public License", "3")),
@@ -49,10 +57,15 @@ TEMPLATES = {
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3"),
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
-    "BSD": ("Released under the BSD License.", (
+    "BSD-2-Clause": ("[BSD 2-Clause]", "[2-Clause BSD] License"),
+    "BSD-3-Clause": ("[BSD 3-Clause]", "[3-Clause BSD] License", (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission")),
+    # a notice that doesn't tell which of them is meant
+    "BSD": ("[BSD License]", (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met")),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]",),
+    "MPL-2.0": ("[Mozilla Public License 2.0]", "[Mozilla Public License, version 2.0]", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]",),
     "EPL-1.0": ("[Eclipse Public License v1.0]", "[Eclipse Public License, version 1.0]"),
     "EPL-2.0": ("[Eclipse Public License v2.0]", "[Eclipse Public License v. 2.0]", "[Eclipse Public License, version 2.0]", "[Eclipse Public License 2.0]"),
     "CC0-1.0": ("[CC0 1.0 Universal]", "Licensed under [CC0 1.0]", "Released under [CC0 1.0]", "[Creative Commons Zero v1.0 Universal]"),
@@ -67,6 +80,8 @@ TEMPLATES = {
         "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
     }.items()
 }
+# every licence also goes by its short name in the mark that source files carry
+TEMPLATES = {name: (*notices, f"[SPDX-License-Identifier: {name}]") for name, notices in TEMPLATES.items()}
 SHINGLE_WORDS = 2
 HASHES = 32
 #: Share of a template's shingles that a text must hold.
@@ -79,7 +94,8 @@ _FOUND = "array<struct<licence:string,contained:double,first_word:int,end_word:i
 class _Template:
     licence: str
     shingles: np.ndarray
-    minima: np.ndarray
+    #: The shingle with the smallest hash, for each hash function.
+    minimal: np.ndarray
     #: Hashes of the words of each part that must stand in the text word for word.
     exact: list[np.ndarray]
 
@@ -98,21 +114,54 @@ def _by_size(templates: dict[str, tuple[str, ...]]) -> dict[int, list[_Template]
             data, starts = encoded(pa.array([notice]))
             shingles = np.unique(words(data, starts, NOT_ALPHANUMERIC).runs(SHINGLE_WORDS)[0])
             size = max(4, 1 << (len(shingles) - 1).bit_length())
-            minima = ((shingles[:, None] ^ flips) * factors).min(0)
+            minimal = shingles[((shingles[:, None] ^ flips) * factors).argmin(0)]
             exact = [words(*encoded(pa.array([part])), NOT_ALPHANUMERIC).hashes for part in re.findall(r"\[(.*?)\]", notice)]
-            out.setdefault(size, []).append(_Template(licence, shingles, minima, exact))
+            out.setdefault(size, []).append(_Template(licence, shingles, minimal, exact))
     return out
 
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest value of each `width` neighbours, or of all if there are fewer."""
-    size = 1
-    width = min(width, len(values))
-    while size < width:
-        step = min(size, width - size)
-        values = np.minimum(values[:-step], values[step:])
-        size += step
-    return values
+def _retrieved(shingles: np.ndarray, by_size: dict[int, list[_Template]]) -> set[tuple[int, int, int]]:
+    """(size, template, first shingle) of all windows of which some minimum is that of a template."""
+    flips, factors = _functions()
+    # the low bits rule out nearly all shingles at once
+    likely = np.zeros(1 << 16, bool)
+    every = np.unique(np.concatenate([t.minimal for known in by_size.values() for t in known]))
+    likely[every & np.uint64(0xFFFF)] = True
+    near = np.flatnonzero(likely[shingles & np.uint64(0xFFFF)])
+    near = near[np.isin(shingles[near], every)]
+    found = set()
+    for size, known in by_size.items():
+        stride = size // 4
+        width = min(size + stride, len(shingles))
+        last = len(shingles) - width
+        for k in range(HASHES):
+            minimal = np.array([t.minimal[k] for t in known])
+            here = near[np.isin(shingles[near], minimal)]
+            if not len(here):
+                continue
+            # all windows that hold such a shingle; the last one may start anywhere, to reach the end
+            begin = (here // stride * stride)[:, None] - np.arange(0, width, stride)
+            begin = np.unique(np.append(begin[(begin >= 0) & (begin <= last) & (begin + width > here[:, None])], last))
+            window = shingles[begin[:, None] + np.arange(width)]
+            least = window[np.arange(len(begin)), ((window ^ flips[k]) * factors[k]).argmin(1)]
+            for at in np.flatnonzero(np.isin(least, minimal)):
+                found |= {(size, int(number), int(begin[at])) for number in np.flatnonzero(minimal == least[at])}
+    return _plausible(found, shingles, by_size)
+
+
+def _plausible(candidates: set[tuple[int, int, int]], shingles: np.ndarray, by_size: dict[int, list[_Template]]) -> set[tuple[int, int, int]]:
+    """The candidates whose window has enough shingles of the template, repeated ones counted each
+    time; all windows of a template are looked at together."""
+    windows: dict[tuple[int, int], list[int]] = {}
+    for size, number, begin in candidates:
+        windows.setdefault((size, number), []).append(begin)
+    left = set()
+    for (size, number), begins in windows.items():
+        own = by_size[size][number].shingles
+        at = np.minimum(np.array(begins)[:, None] + np.arange(size + size // 4), len(shingles) - 1)
+        enough = np.isin(shingles[at], own).sum(1) >= CONTAINED * len(own)
+        left |= {(size, number, begins[i]) for i in np.flatnonzero(enough)}
+    return left
 
 
 def _holds(hashes: np.ndarray, part: np.ndarray) -> bool:
@@ -131,7 +180,6 @@ def find(text: Column | str, templates: dict[str, tuple[str, ...]] = TEMPLATES)
     by_size = _by_size(templates)
 
     def scan(texts: pa.Array) -> pa.Array:
-        flips, factors = _functions()
         out: list[list[dict]] = []
         for part in slices([pa.record_batch([texts], names=["text"])], "text"):
             data, starts = encoded(part["text"])
@@ -139,22 +187,7 @@ def find(text: Column | str, templates: dict[str, tuple[str, ...]] = TEMPLATES)
             shingles, at = found.runs(SHINGLE_WORDS)
             best: dict[tuple[int, str], tuple[float, int, int]] = {}
             matches = []
-            candidates = set()
-            for k in range(HASHES if len(shingles) else 0):
-                hashed = (shingles ^ flips[k]) * factors[k]
-                for size, known in by_size.items():
-                    stride = size // 4
-                    # the last window may start anywhere, so that the end of the text is covered
-                    least = _least(hashed, size + stride)
-                    starts_at = np.append(np.arange(0, len(least), stride), len(least) - 1)
-                    smallest = least[starts_at]
-                    minima = np.array([template.minima[k] for template in known])
-                    # the low bits rule out nearly all windows at once
-                    likely = np.zeros(1 << 16, bool)
-                    likely[minima & np.uint64(0xFFFF)] = True
-                    for at_window in np.flatnonzero(likely[smallest & np.uint64(0xFFFF)]):
-                        same = np.flatnonzero(minima == smallest[at_window])
-                        candidates |= {(size, int(number), int(starts_at[at_window])) for number in same}
+            candidates = _retrieved(shingles, by_size) if len(shingles) else set()
             for size, number, begin in candidates:
                 template = by_size[size][number]
                 window = slice(begin, begin + size + size // 4)
