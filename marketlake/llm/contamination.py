@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.tables import kept
-from marketlake.llm.text import NOT_ALPHANUMERIC, encoded, slices, words
+from marketlake.llm.text import NOT_ALPHANUMERIC, Words, encoded, slices, words
 
 #: Words in a row that make a leak; an item with fewer words must occur whole.
 WINDOW = 10
@@ -50,29 +50,43 @@ def winnow(hashes: np.ndarray, doc: np.ndarray, width: int) -> np.ndarray:
 
 
 class Fingerprints:
-    """The fingerprints of some benchmark items, with their words for extending matches."""
+    """The fingerprints of some benchmark items, with their words for extending matches.
+
+    Only items of `window` words and more are winnowed. A shorter one must occur whole, so the hash
+    of all its words is its fingerprint, and it adds no matches but its own."""
 
     def __init__(self, items: pa.Table, window: int = WINDOW, gram: int = GRAM):
         data, starts = encoded(items["text"])
         found = words(data, starts, NOT_ALPHANUMERIC)
         self.names = [str(x) for x in items["item_id"].to_pylist()]
-        self.words, self.item, self.first = found.hashes, found.doc, found.first
-        self.need = np.minimum(found.counts, window)
-        shortest = int(self.need[self.need > 0].min(initial=window))
-        self.gram = min(gram, shortest)
-        self.width = shortest - self.gram + 1
-        hashes, at = found.runs(self.gram)
+        self.words, self.item = found.hashes, found.doc
+        self.window, self.gram, self.width = window, gram, window - gram + 1
+        hashes, at = found.runs(gram)
+        long = found.counts[self.item[at]] >= window
+        hashes, at = hashes[long], at[long]
         keep = winnow(hashes, self.item[at], self.width)
         order = np.argsort(hashes[keep], kind="stable")
         self.hashes, self.at = hashes[keep][order], at[keep][order]
-
-    def spans(self, doc_words, doc_of: np.ndarray, grams: np.ndarray, at: np.ndarray) -> np.ndarray:
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(found.counts[(found.counts > 0) & (found.counts < window)]).tolist():
+            hashes, at = found.runs(size)
+            whole = found.counts[self.item[at]] == size
+            order = np.argsort(hashes[whole], kind="stable")
+            self.short[size] = hashes[whole][order], self.item[at[whole]][order]
+
+    def spans(self, found: Words) -> np.ndarray:
         """Rows (first word, end, item) of every shared span that is long enough."""
+        spans = [self._extended(found.hashes, found.doc, *found.runs(self.gram))]
+        for size, (hashes, items) in self.short.items():
+            grams, at = found.runs(size)
+            here, there = _equal(grams, hashes)
+            spans.append(np.stack([at[here], at[here] + size, items[there]], 1))
+        return np.unique(np.concatenate(spans), axis=0)
+
+    def _extended(self, doc_words: np.ndarray, doc_of: np.ndarray, grams: np.ndarray, at: np.ndarray) -> np.ndarray:
         keep = winnow(grams, doc_of[at], self.width)
-        low = np.searchsorted(self.hashes, grams[keep], "left")
-        n = np.searchsorted(self.hashes, grams[keep], "right") - low
-        here = np.repeat(at[keep], n)
-        there = self.at[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
+        here, there = _equal(grams[keep], self.hashes)
+        here, there = at[keep][here], self.at[there]
         item, doc = self.item[there], doc_of[here]
         ends = []
         for step in (-1, 1):
@@ -87,8 +101,14 @@ class Fingerprints:
                 a[going], b[going] = x[same], y[same]
             ends.append(a)
         begin, end = ends[0], ends[1] + 1
-        long_enough = end - begin >= self.need[item]
-        return np.unique(np.stack([begin, end, item], 1)[long_enough], axis=0)
+        return np.stack([begin, end, item], 1)[end - begin >= self.window]
+
+
+def _equal(hashes: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in `hashes` and in the sorted `held` of all pairs of equal values."""
+    low = np.searchsorted(held, hashes, "left")
+    n = np.searchsorted(held, hashes, "right") - low
+    return np.repeat(np.arange(len(hashes)), n), np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
 
 
 def matched(text: Column | str, fingerprints: Fingerprints) -> Column:
@@ -99,7 +119,7 @@ def matched(text: Column | str, fingerprints: Fingerprints) -> Column:
         for part in slices([pa.record_batch([texts], names=["text"])], "text"):
             data, starts = encoded(part["text"])
             found = words(data, starts, NOT_ALPHANUMERIC)
-            spans = fingerprints.spans(found.hashes, found.doc, *found.runs(fingerprints.gram))
+            spans = fingerprints.spans(found)
             of = found.doc[spans[:, 0]]
             own_spans, own_items = [[]] * part.num_rows, [[]] * part.num_rows
             for d in np.unique(of):
@@ -147,20 +167,23 @@ def leaks(docs: DataFrame, benchmark: DataFrame, slice_words: int = SLICE_WORDS)
     and empty texts have no words and no hits. Repeated items all count. An item with fewer
     than ten words must occur whole."""
     docs = docs.select("doc_id", "text")
-    passes = [
-        docs.select("doc_id", matched("text", Fingerprints(items)).alias("found")).select("doc_id", "found.*")
-        for items in _slices_of(benchmark, slice_words)
-    ]
+    passes = []
+    for items in _slices_of(benchmark, slice_words):
+        if passes:  # the slice before has done its work, so that the caller holds one at a time
+            passes[-1] = kept(passes[-1])
+        passes.append(docs.select("doc_id", F.xxhash64("text").alias("of"), matched("text", Fingerprints(items)).alias("found")).select("doc_id", "of", "found.*"))
     found = passes[0]
     if len(passes) > 1:
+        # rows of one id and text have equal results, and come back as often as they are there
         found = (
             reduce(DataFrame.unionAll, passes)
-            .groupBy("doc_id")
+            .groupBy("doc_id", "of", "n_words")
             .agg(
-                F.max("n_words").alias("n_words"),
-                F.flatten(F.collect_list("spans")).alias("spans"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+                F.flatten(F.collect_set("spans")).alias("spans"),
+                F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+                (F.count(F.lit(1)) / len(passes)).cast("int").alias("copies"),
             )
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         )
     return found.select("doc_id", "n_words", F.arrow_udf(_covered, "long")("spans").alias("n_hit"), "items")
 
