@@ -38,10 +38,8 @@ ROWS_PER_LANGUAGE = 500
 #: Short texts say little about how well they fit a language. They count as if they had so many
 #: average features besides their own.
 AVERAGE_FEATURES = 40
-#: Fewer held-out texts than this are too few to tell which texts are in no language.
-LEAST_HELD_OUT = 100
-#: A text is in no language if it fits worse by this than the worst held-out text.
-MARGIN = 1.5
+#: A text is in no language if it fits worse by MARGIN than all but this share of held-out texts.
+WORST, MARGIN = 0.01, 1.5
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else 32 if b < 97 or 122 < b < 128 else b for b in range(256)], np.uint32)
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
@@ -171,12 +169,13 @@ def keep_recognised(docs: DataFrame, per_language: int = ROWS_PER_LANGUAGE) -> D
     """The rows of `docs` whose text is in a language of their own labels; columns stay as they are.
 
     Null texts and texts without letters go, and so do texts that fit the language predicted for
-    them worse by MARGIN than any held-out labelled text does. With too few labels to set a limit,
-    every text with a letter stays."""
+    them worse by MARGIN than nearly all held-out labelled texts do, so a few wrong labels change
+    nothing. Without labels there is nothing to compare with, and every text with a letter stays.
+    Repeated rows stay or go together."""
     held_out = F.pmod(F.xxhash64("text", F.lit("held out")), F.lit(4)) == 0
     model = train(docs.where(~held_out), per_language)
     tested = sample_by_class(docs.select("text", "lang").where(held_out), "lang", "text", per_language)
-    seen, worst = tested.select(predict("text", model)["fit"].alias("fit")).agg(F.count("fit"), F.min("fit")).head()
-    if seen < LEAST_HELD_OUT:
+    usual = tested.select(predict("text", model)["fit"].alias("fit")).agg(F.percentile_approx("fit", WORST, 10_000)).head()[0]
+    if usual is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(predict("text", model)["fit"] >= worst - MARGIN)
+    return docs.where(predict("text", model)["fit"] >= usual - MARGIN)

@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_by_class(rows: DataFrame, label: str, content: Column | str, per_class: int) -> DataFrame:
-    """About `per_class` rows of each value of `label`, or all rows of a rarer value.
-
-    Rows are chosen by a hash of `content`, so the choice does not depend on how rows are
-    dealt out. The number of values must be small; only their counts reach the driver."""
-    counts = {r[0]: r[1] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
-    if not counts:
-        return rows.where(F.lit(False))
-    share = F.pmod(F.xxhash64(content), F.lit(1_000_000)) / 1e6
-    wanted = [(F.col(label) == F.lit(v)) & (share < per_class / n) for v, n in counts.items()]
-    chosen = wanted[0]
-    for w in wanted[1:]:
-        chosen = chosen | w
-    return rows.where(chosen)
+def sample_by_class(rows: DataFrame, label: str, content: str, per_class: int) -> DataFrame:
+    """About `per_class` distinct values of the column `content` for each value of `label`, or all of
+    a rarer one, and one at least. Each comes back in one row.
+
+    They are chosen by a hash, so the choice depends neither on how rows are dealt out nor on how
+    often a value is repeated. The number of labels must be small; only their counts reach the driver."""
+    rows = rows.where(F.col(label).isNotNull())
+    mark = F.pmod(F.xxhash64(content), F.lit(1 << 40))
+    marks = rows.groupBy(F.col(label).alias("label"), mark.alias("mark")).agg(F.lit(1)).groupBy("label")
+    wanted = F.lit(False)
+    for value, n, first in marks.agg(F.count("mark"), F.min("mark")).collect():
+        wanted = wanted | ((F.col(label) == F.lit(value)) & (mark <= max(first, int(per_class / n * (1 << 40)))))
+    return rows.where(wanted).dropDuplicates([label, content])
 
 
 def fit_hinge(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 300) -> tuple[np.ndarray, float]:
