@@ -39,7 +39,7 @@ ROWS_PER_LANGUAGE = 500
 #: average features besides their own.
 AVERAGE_FEATURES = 40
 #: A text is in no language if it fits worse by MARGIN than all but this share of held-out texts.
-WORST, MARGIN = 0.01, 1.5
+WORST, MARGIN = 0.01, 3.0
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else 32 if b < 97 or 122 < b < 128 else b for b in range(256)], np.uint32)
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
