@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.operators import analytics, buyers, cleaning, kpis, marts, places, promises, quality
+from marketlake.operators import analytics, buyers, cleaning, days, kpis, marts, places, promises, quality
 from marketlake.plans import jobs
 from marketlake.schemas import RAW_TABLES
 from marketlake.sources import read_tables
@@ -483,3 +483,17 @@ def delivery_time_curve(spark: SparkSession, root: str) -> DataFrame:
 def category_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Product categories that are bought together in one order."""
     return analytics.category_pairs(_gold(spark, root)["products_sellers"])
+
+
+# ---- day by day ----
+
+
+def daily_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders under way, with the carrier and overdue at the end of every day."""
+    return days.daily_open_orders(_raw(spark, root)["shop_orders"])
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected payment revenue of each day of the coming year, sale days included."""
+    raw = _raw(spark, root)
+    return days.revenue_forecast(raw["shop_orders"], cleaning.typed_payments(raw["order_payments"]))

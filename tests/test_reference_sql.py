@@ -38,6 +38,6 @@ def test_every_exact_query_has_sql():
         n for n in dir(queries) if not n.startswith("_") and callable(getattr(queries, n))
         and getattr(getattr(queries, n), "__module__", "") == queries.__name__
     }
-    no_fixed_result = {"bronze_audit"}
+    no_fixed_result = {"bronze_audit", "revenue_forecast"}
     checked_elsewhere = {"approx_delivery_days_quantiles", "approx_monthly_active_buyers", "review_score_model", "open_order_risk"}
     assert exact - no_fixed_result - checked_elsewhere == set(SQL)
