@@ -3,7 +3,8 @@ search in it.
 
 NN-descent rests on the idea that neighbours of a neighbour are likely neighbours. Each round
 brings the neighbours of every vector together, in both directions, compares them with each
-other and keeps the best that each has met. Equal vectors are one node of the graph.
+other and keeps the best that each has met. Two that were both there in the round before have met
+already, so only pairs with a newcomer are compared. Equal vectors are one node of the graph.
 
 All comparisons are in double precision and of the vectors as given, to single precision. In a
 group of nearly equal vectors any coarser rounding would hide which ones are nearest.
@@ -25,10 +26,10 @@ from marketlake.llm.text import groups
 DEGREE = 48
 #: Vectors compared with each other to start the graph, and how often that is done.
 BLOCK, STARTS = 256, 2
-#: Rounds end when fewer than this share of the graph's links changed, or after ROUNDS.
-CHANGED, ROUNDS = 0.03, 8
+#: Rounds end when no more than this share of the graph's links are new.
+CHANGED = 0.03
 #: New acquaintances of a node at one meeting, at most.
-NOTED = 4
+NOTED = 8
 #: Nodes that a search keeps and follows for each query.
 BEAM = 24
 
@@ -83,10 +84,13 @@ def _along(seed: int):
     return F.arrow_udf(project, "double")
 
 
-def _best(ids: np.ndarray, x: np.ndarray, k: int) -> pa.RecordBatch:
-    """For each of these vectors the k nearest others among them."""
+def _best(ids: np.ndarray, x: np.ndarray, k: int, met: np.ndarray | None = None) -> pa.RecordBatch:
+    """For each of these vectors the k nearest others among them. Two vectors marked in `met` score
+    -2 for each other, less than any cosine."""
     near = x @ x.T
     np.fill_diagonal(near, -2)
+    if met is not None:
+        near[np.ix_(met, met)] = -2
     k = min(k, len(ids) - 1)
     at = np.argpartition(-near, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), np.int64)
     columns = [np.repeat(ids, k), ids[at].ravel(), np.take_along_axis(near, at, 1).ravel()]
@@ -111,11 +115,11 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _introduced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Let the neighbours of each node meet; each takes note of the NOTED nearest among them
-    that beat its worst neighbour so far."""
+    """Let the neighbours of each node meet; each takes note of the NOTED nearest among those it has
+    not met here before, if they beat its worst neighbour so far."""
     held, rows = [], 0
     for meeting in groups(batches, ["host"]):
-        found = _best(meeting["node"].to_numpy(), _of_units(meeting["unit"]), NOTED)
+        found = _best(meeting["node"].to_numpy(), _of_units(meeting["unit"]), NOTED, ~meeting["new"].to_numpy())
         worst = np.repeat(meeting["worst"].to_numpy(), found.num_rows // len(meeting))
         held.append(found.filter(pa.array(found["score"].to_numpy() > worst)))
         rows += held[-1].num_rows
@@ -133,9 +137,11 @@ def _nearest(links: DataFrame, k: int, by: str = "node") -> DataFrame:
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:
-    """Links of each node and the best links to it, so that a popular node stays bounded."""
-    back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score")
-    return graph.unionAll(_nearest(back, DEGREE)).select("node", "other").distinct()
+    """Links of each node and the best links to it, so that a popular node stays bounded; `new` if
+    either direction is."""
+    back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score", "new")
+    links = graph.select(back.columns).unionAll(_nearest(back, DEGREE))
+    return links.repartition("node").groupBy("node", "other").agg(F.max("new").alias("new"))
 
 
 def build_graph(units: DataFrame) -> DataFrame:
@@ -149,19 +155,17 @@ def build_graph(units: DataFrame) -> DataFrame:
         line = line.repartitionByRange(F.col("along"), F.col("node")).sortWithinPartitions("along").select("node", "unit")
         found = line.mapInArrow(_blocks, _LINKS)
         graph = found if graph is None else graph.unionAll(found)
-    graph = kept(_nearest(graph.groupBy("node", "other").agg(F.max("score").alias("score")), DEGREE))
+    graph = kept(_nearest(graph.groupBy("node", "other").agg(F.max("score").alias("score")), DEGREE).withColumn("new", F.lit(True)))
     size = graph.count()
-    for _ in range(ROUNDS):
-        guests = _both_ways(graph).select(F.col("node").alias("host"), F.col("other").alias("node"))
+    while graph.where("new").count() > CHANGED * size:
+        # who has no newcomer among its neighbours brings nobody together
+        guests = _both_ways(graph).withColumn("any_new", F.max("new").over(Window.partitionBy("node"))).where("any_new")
+        guests = guests.select(F.col("node").alias("host"), F.col("other").alias("node"), "new")
         known = units.join(graph.groupBy("node").agg(F.min("score").alias("worst")), "node")
-        meetings = guests.join(known, "node").select("host", "node", "unit", "worst").repartition("host").sortWithinPartitions("host")
-        met = meetings.mapInArrow(_introduced, _LINKS).withColumn("old", F.lit(0))
-        merged = graph.withColumn("old", F.lit(1)).unionAll(met).groupBy("node", "other").agg(F.max("score").alias("score"), F.max("old").alias("old"))
+        meetings = guests.join(known, "node").select("host", "node", "unit", "worst", "new").repartition("host").sortWithinPartitions("host")
+        met = meetings.mapInArrow(_introduced, _LINKS).withColumn("new", F.lit(True))
+        merged = graph.withColumn("new", F.lit(False)).unionAll(met).groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new"))
         graph = kept(_nearest(merged, DEGREE))
-        changed = graph.where("old = 0").count()
-        graph = graph.drop("old")
-        if changed <= CHANGED * size:
-            break
     return graph
 
 
@@ -171,7 +175,7 @@ def search(graph: DataFrame, units: DataFrame, queries: DataFrame) -> DataFrame:
     `queries` has query and node, the node whose vector is searched for; the search starts there.
     Each step follows the links of the best nodes found so far that it has not followed yet, and
     it ends when there are none. The node itself is part of the result."""
-    links = kept(_both_ways(graph))
+    links = kept(_both_ways(graph).select("node", "other"))
     asked = kept(queries.join(units, "node").select("query", "node", F.col("unit").alias("wanted")))
     pool = asked.select("query", F.col("node").alias("other"), F.lit(1.0).alias("score"), F.lit(False).alias("followed"))
     while True:
