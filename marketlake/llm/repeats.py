@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.suffixes import suffix_array
-from marketlake.llm.tables import kept
+from marketlake.llm.tables import join_spread, kept, repeated
 from marketlake.llm.text import encoded, groups, mix, prefix_hashes, range_hashes, slices
 
 LENGTH = 400
@@ -185,33 +185,27 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gathered: int = GATHER
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     pieces = kept(docs.mapInArrow(_pieces(length), _PIECE))
     # most anchors occur once; only the others go on
-    again = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
-    again = kept(pieces.join(again, "anchor", "left_semi"))
-    contents = again.groupBy("anchor", "content").agg(
-        F.count("doc_id").alias("n"), F.min(F.struct("doc_id", "begin", "end", "pivot")).alias("one")
+    again = kept(repeated(pieces, ["anchor"]).drop("count"))
+    whole = repeated(again, ["anchor", "content"])
+    contents = kept(
+        again.groupBy("anchor", "content").agg(F.count("doc_id").alias("n"), F.min(F.struct("doc_id", "begin", "end", "pivot")).alias("one"))
     )
-    whole = again.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
 
-    shared = contents.groupBy("anchor").count().where("count > 1").select("anchor")
-    listed = contents.join(shared, "anchor", "left_semi").select("one.*", "n").groupBy("doc_id")
+    listed = repeated(contents, ["anchor"]).select("one.*", "n").groupBy("doc_id")
     listed = listed.agg(F.collect_list(F.struct("begin", "end", "pivot", "n")).alias("pieces"))
     series = kept(docs.join(listed, "doc_id").select("doc_id", "text", "pieces").mapInArrow(_series(length), _SERIES))
+    series = kept(repeated(series, ["core"]).drop("count"))
 
-    again = series.groupBy("core").count().where("count > 1").select("core")
-    series = kept(series.join(again, "core", "left_semi"))
-
-    sides = series.groupBy("core", "before", "after").agg(F.sum("n").alias("n"))
-    cores = sides.groupBy("core").agg(F.count("n").alias("sides")).where("sides > 1")
-    several = sides.join(cores, "core")
+    sides = kept(series.groupBy("core", "before", "after").agg(F.sum("n").alias("n")))
+    several = repeated(sides, ["core"]).withColumnRenamed("count", "sides")
     few = several.where(F.col("sides") <= gathered).select("core", "before", "after").repartition("core").sortWithinPartitions("core")
     result = "core long, before binary, after binary, low int, high int"
     found = few.mapInArrow(_compared, result).where("low <= high").unionAll(_counted(several.where(F.col("sides") > gathered)))
     full = sides.where("n > 1").select("core", "before", "after", F.expr(FIRST).alias("low"), F.expr(LAST).alias("high"))
-    found = found.unionAll(full).groupBy("core", "before", "after").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    found = kept(found.unionAll(full).groupBy("core", "before", "after").agg(F.min("low").alias("low"), F.max("high").alias("high")))
     # windows of a piece overlap, so the first and last repeated one bound what they cover
     partly = (
-        series.where("n = 1")
-        .join(found, ["core", "before", "after"])
+        join_spread(series.where("n = 1"), found, ["core", "before", "after"])
         .groupBy("doc_id", "piece")
         .agg(F.min(F.col("at") + F.col("low")).alias("begin"), (F.max(F.col("at") + F.col("high")) + length).alias("end"))
     )

@@ -3,7 +3,7 @@ which a repeated passage goes."""
 
 import random
 
-from marketlake.llm import contamination, language, licences, repeats
+from marketlake.llm import contamination, language, licences, repeats, tables
 from tests.llm.test_texts import prose, table
 
 
@@ -68,3 +68,21 @@ def test_repeated_passages_go_from_400_bytes_on(spark):
         docs += [(size * 10 + i, f"{i}{letters(300)}#{i}{passage}{i}#{letters(200)}") for i in range(2)]
     found = {r.doc_id: r.n_removed for r in repeats.without_repeats(table(spark, docs)).collect()}
     assert found == {3990: 0, 3991: 0, 4000: 400, 4001: 400, 4010: 401, 4011: 401}
+
+
+def test_hot_keys_are_joined_like_others(spark):
+    keys = [(1, i) for i in range(3000)] + [(2, 0), (2, 1), (3, 0), (None, 0), (None, 1)]
+    rows = spark.createDataFrame(keys, "key int, at int")
+    found = tables.repeated(rows, ["key"]).groupBy("key", "count").agg({"at": "count"}).collect()
+    assert sorted(map(tuple, found)) == [(1, 3000, 3000), (2, 2, 2)]
+
+
+def test_repeats_with_one_passage_nearly_everywhere(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=30))
+    passage = "".join(word() for _ in range(14))  # 420 bytes
+    docs = [(i, word() + passage + word()) for i in range(1500)] + [(i, word() * 2) for i in range(1500, 1510)]
+    found = {r.doc_id: (r.n_removed, r.n_spans) for r in repeats.without_repeats(table(spark, docs)).collect()}
+    # a neighbouring byte that happens to be the same in two texts belongs to the passage too
+    assert all(n >= 420 and runs == 1 for doc, (n, runs) in found.items() if doc < 1500)
+    assert all(found[doc] == (0, 0) for doc in range(1500, 1510))
