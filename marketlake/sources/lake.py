@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job has written a table since this one read it."""
+
+
 def new_run_id() -> str:
     """Sortable, unique run id: nanosecond clock then a random suffix."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -35,12 +39,18 @@ def write_layer(
     layer: str,
     partition_by: Mapping[str, list[str]] | None = None,
     parallel: int = 4,
+    replaces: Mapping[str, str | None] | None = None,
 ) -> str:
     """Write every table of a layer into a new run folder, then commit the run.
 
     The tables are independent, so up to `parallel` of them are written as concurrent
     Spark jobs; the commit marker is written only after all of them succeed. Returns the
     run id. Each table may be partitioned by columns given in `partition_by`.
+
+    `replaces` names the run that each table was derived from, or None if there was none. If
+    another run has written such a table in the meantime, this one isn't committed and
+    ConcurrentWrite is raised, so the other's rows are not lost; run the job again then. Two jobs
+    that commit in the same instant can still miss each other.
     """
     if not tables:
         raise ValueError("a layer needs at least one table")
@@ -58,6 +68,9 @@ def write_layer(
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
         for done in [pool.submit(write, name) for name in tables]:
             done.result()
+    for name, base in (replaces or {}).items():
+        if find_run(spark, lake_root, layer, name) != base:
+            raise ConcurrentWrite(f"table {name!r} of layer {layer!r} under {lake_root} has changed since it was read")
     marker = spark.range(1).select(
         F.lit(run_id).alias("run_id"), F.lit(",".join(tables)).alias("tables")
     )
@@ -83,13 +96,16 @@ def has_table(spark: SparkSession, lake_root: str, layer: str, table: str) -> bo
     return any(table in tables for _, tables in _commits(spark, lake_root, layer))
 
 
+def find_run(spark: SparkSession, lake_root: str, layer: str, table: str) -> str | None:
+    """Id of the latest committed run that holds the table, or None when it was never written."""
+    return max((run for run, tables in _commits(spark, lake_root, layer) if table in tables), default=None)
+
+
 def read_table_if_any(spark: SparkSession, lake_root: str, layer: str, table: str) -> DataFrame | None:
     """The latest committed version of one table, or None when it was never written;
     the commit log is read once."""
-    runs = [run for run, tables in _commits(spark, lake_root, layer) if table in tables]
-    if not runs:
-        return None
-    return spark.read.parquet(f"{_layer_root(lake_root, layer)}/{runs[-1]}/{table}")
+    run = find_run(spark, lake_root, layer, table)
+    return None if run is None else spark.read.parquet(f"{_layer_root(lake_root, layer)}/{run}/{table}")
 
 
 def latest_run(spark: SparkSession, lake_root: str, layer: str, table: str | None = None) -> str:

@@ -14,7 +14,7 @@ from marketlake.compare import diff_rows
 from marketlake.plans import jobs
 from marketlake.schemas import RAW_TABLES
 from marketlake.sources import read_layer, write_layer
-from marketlake.sources.lake import latest_run
+from marketlake.sources.lake import ConcurrentWrite, find_run, latest_run
 from tests import micro
 
 # Made-up review texts exercising what a CSV export must carry through.
@@ -129,6 +129,18 @@ def test_write_layer_commits_each_table_version(spark, tmp_path):
     assert got["t"].count() == 5 and got["u"].count() == 4
 
 
+def test_a_write_does_not_undo_another_job_s(spark, tmp_path):
+    root, rows = str(tmp_path), lambda n: {"orders": spark.range(n)}
+    assert find_run(spark, root, "silver", "orders") is None
+    first = write_layer(rows(1), root, "silver", replaces={"orders": None})
+    second = write_layer(rows(2), root, "silver", replaces={"orders": first})
+    for stale in (None, first):
+        with pytest.raises(ConcurrentWrite):
+            write_layer(rows(3), root, "silver", replaces={"orders": stale})
+    assert find_run(spark, root, "silver", "orders") == second
+    assert read_layer(spark, root, "silver", ["orders"])["orders"].count() == 2
+
+
 def test_published_audit_is_the_report(spark, lake, bronze_report):
     lake_root = str(lake / "lake")
     report = jobs.publish_bronze_audit(spark, lake_root)
