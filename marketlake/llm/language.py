@@ -3,6 +3,9 @@ machines, one for each pair of languages, vote within the family.
 
 Close languages share most letter sequences. A model that separates only them can spend all
 its weight on what tells them apart, and telling families apart first is easy.
+
+The machines learn from every labelled text: the texts are dealt into groups that fit in memory,
+each group fits machines of its own in parallel, and their weights are averaged.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.linear import fit_hinge, logistic, sample_by_class
+from marketlake.llm.linear import fit_hinge, logistic
 from marketlake.llm.text import encoded, slices
 
 #: Families of written languages. A language that is missing here is a family of its own.
@@ -33,8 +36,10 @@ FAMILIES = {
 UNDETERMINED = "und"
 #: Letter sequences are hashed to so many features.
 FEATURES = 4096
-#: Rows of each language that a model is fitted on, about.
+#: Texts of each language in one group, on average. More texts make more groups.
 ROWS_PER_LANGUAGE = 500
+#: Fitted numbers are added up as integers of this fraction, so that their order doesn't matter.
+FRACTION = 1 << 24
 #: Short texts say little about how well they fit a language. They count as if they had so many
 #: average features besides their own.
 AVERAGE_FEATURES = 40
@@ -60,12 +65,13 @@ def _features(data: np.ndarray) -> np.ndarray:
     return both >> np.uint32(20)
 
 
-def _frequencies(texts: pa.Array) -> pa.Array:
-    out = []
-    for text in texts.to_pylist():
-        found = _features(np.frombuffer(text.encode(), np.uint8)).ravel()
-        out.append((np.bincount(found, minlength=FEATURES) / len(found)).astype(np.float32).tobytes())
-    return pa.array(out, pa.binary())
+def _frequencies(texts: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """How often each text, one a row, shows each feature."""
+    out = np.empty((len(texts), FEATURES), np.float32)
+    for row, text in zip(out, texts):
+        found = _features(np.frombuffer(text.as_py().encode(), np.uint8)).ravel()
+        row[:] = np.bincount(found, minlength=FEATURES) / len(found)
+    return out
 
 
 @dataclass
@@ -99,36 +105,74 @@ class LanguageModel:
         return best, float(logistic(np.array(2 * wins[best][1])))
 
 
+def _dealt(rows: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
+    """Every distinct text of `rows` with the number of its group. Texts of a rare language are in
+    several groups, so that each group knows all languages; `first` is true in one of them.
+
+    Texts move between tasks once. Those with very many copies are reduced to one before, so that
+    no task gets all copies; there are fewer than 1,000 of them."""
+    groups = -(-sum(counts.values()) // (per_language * len(counts)))
+    strides = {language: min(groups, -(-5 * n // per_language)) for language, n in counts.items()}
+    stride = F.create_map(*(F.lit(v) for pair in strides.items() for v in pair))[F.col("lang")]
+    marked = rows.withColumn("mark", F.xxhash64("text"))
+    copies = marked.groupBy("mark").count()
+    often = [r[0] for r in copies.where(F.col("count") > max(100, rows.count() // 1000)).select("mark").collect()]
+    if often:
+        hot = F.col("mark").isin(often)
+        marked = marked.where(~hot).unionByName(marked.where(hot).dropDuplicates(["lang", "text"]))
+    own = F.pmod("mark", stride).cast("int")
+    dealt = marked.select("*", own.alias("own"), F.explode(F.sequence(own, F.lit(groups - 1), stride)).alias("group"))
+    dealt = dealt.select("lang", "text", "mark", "group", (F.col("own") == F.col("group")).alias("first"))
+    return dealt.repartition("group").dropDuplicates(["group", "lang", "text", "mark", "first"])
+
+
 def train(labelled: DataFrame, per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about `per_language` texts of each value of `lang`; rows with a null text or lang
-    are left out. Needs the columns text and lang only. Without any row, every text is `und`."""
+    """Fit on every distinct text of each value of `lang`, in groups of about `per_language` texts a
+    language; rows with a null text or lang are left out. Needs the columns text and lang only.
+    Without any row, every text is `und`. The number of languages must be small."""
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    chosen = sample_by_class(rows, "lang", "text", per_language)
-    seen = chosen.select("lang", F.arrow_udf(_frequencies, "binary")("text").alias("x")).orderBy("lang", F.xxhash64("x")).toArrow()
-    x = np.frombuffer(b"".join(seen["x"].to_pylist()), np.float32).reshape(-1, FEATURES)
-    languages = np.array(seen["lang"].to_pylist(), object)
+    counts = dict(sorted(map(tuple, rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())))
     families: dict[str, list[str]] = {}
-    for language in sorted(set(languages)):
+    for language in counts:
         # the prefix keeps a family apart from a language of the same name
         families.setdefault(f"family {family_of(language)}", []).append(language)
     model = LanguageModel(families)
-    for language in set(languages):
-        usual = x[languages == language].mean(0)
+    if not counts:
+        return model
+    members = families | {language: [language] for language in counts}
+    model.pairs = [pair for names in (list(families), *families.values()) for pair in combinations(names, 2)]
+    pairs, languages, scale = model.pairs, list(counts), np.float32(100)
+
+    def fit(group: pa.Table) -> pa.Table:
+        """Weights and intercept of each pair, then summed frequencies and number of texts of each language."""
+        group = group.sort_by([("mark", "ascending"), ("lang", "ascending"), ("text", "ascending")])
+        x = _frequencies(group["text"])
+        x *= scale
+        given, first = np.array(group["lang"].to_pylist(), object), group["first"].to_numpy()
+        found = {}
+        for part, (a, b) in enumerate(pairs):
+            side = np.isin(given, members[a]).astype(np.float32) - np.isin(given, members[b])
+            if side.min() < 0 < side.max():
+                w, b0 = fit_hinge(x, side)
+                found[part] = np.append(w * scale, b0)
+        for part, language in enumerate(languages, len(pairs)):
+            texts = ((given == language) & first).astype(np.float32)
+            found[part] = np.append(texts @ x / scale, texts.sum())
+        values = np.rint(np.concatenate(list(found.values())) * FRACTION).astype(np.int64)
+        parts = np.repeat(np.array(list(found), np.int32), FEATURES + 1)
+        return pa.table({"part": parts, "feature": np.tile(np.arange(FEATURES + 1, dtype=np.int32), len(found)), "value": values})
+
+    fitted = _dealt(rows, counts, per_language).groupBy("group").applyInArrow(fit, "part int, feature int, value long")
+    summed = fitted.groupBy("part", "feature").agg(F.sum("value").alias("value"), F.count("value").alias("n")).toArrow()
+    part, feature, value, n = (summed[c].to_numpy() for c in ("part", "feature", "value", "n"))
+    sums, groups = np.zeros((len(pairs) + len(languages), FEATURES + 1)), np.ones((len(pairs) + len(languages), 1))
+    sums[part, feature], groups[part, 0] = value / FRACTION, n
+    means = sums[: len(pairs)] / groups[: len(pairs)]
+    model.weights, model.intercepts = means[:, :-1].T.astype(np.float32), means[:, -1]
+    for language, total in zip(languages, sums[len(pairs) :]):
+        usual = (total[:-1] / total[-1]).astype(np.float32)
         rarity = np.log(usual + np.float32(1e-6))
         model.profiles[language] = rarity - usual @ rarity
-    groups = {f: np.isin(languages, members) for f, members in families.items()}
-    groups |= {n: languages == n for members in families.values() for n in members}
-    scale = np.float32(100)
-    fitted = []
-    for names in (list(families), *families.values()):
-        for a, b in combinations(names, 2):
-            use = groups[a] | groups[b]
-            w, b0 = fit_hinge(x[use] * scale, np.where(groups[a][use], 1, -1).astype(np.float32))
-            model.pairs.append((a, b))
-            fitted.append((w * scale, b0))
-    if fitted:
-        model.weights = np.stack([w for w, _ in fitted], 1).astype(np.float32)
-        model.intercepts = np.array([b for _, b in fitted])
     return model
 
 
@@ -170,12 +214,15 @@ def keep_recognised(docs: DataFrame, per_language: int = ROWS_PER_LANGUAGE) -> D
 
     Null texts and texts without letters go, and so do texts that fit the language predicted for
     them worse by MARGIN than nearly all held-out labelled texts do, so a few wrong labels change
-    nothing. Without labels there is nothing to compare with, and every text with a letter stays.
+    nothing. Every labelled text takes part: three quarters in the model, the rest in that limit. Without labels there is nothing to compare with, and every text with a letter stays.
     Repeated rows stay or go together."""
     held_out = F.pmod(F.xxhash64("text", F.lit("held out")), F.lit(4)) == 0
     model = train(docs.where(~held_out), per_language)
-    tested = sample_by_class(docs.select("text", "lang").where(held_out), "lang", "text", per_language)
-    usual = tested.select(predict("text", model)["fit"].alias("fit")).agg(F.percentile_approx("fit", WORST, 10_000)).head()[0]
+    tested = docs.where(held_out & F.col("lang").isNotNull())
+    fits = tested.select("lang", F.xxhash64("text").alias("mark"), F.round(predict("text", model)["fit"], 2).alias("fit"))
+    # rounded fits take few values, so their exact percentile needs little memory
+    counts = fits.where("fit is not null").distinct().groupBy("fit").count()
+    usual = counts.agg(F.percentile("fit", WORST, F.col("count"))).head()[0]
     if usual is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(predict("text", model)["fit"] >= usual - MARGIN)

@@ -3,6 +3,9 @@ which a repeated passage goes."""
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from marketlake.llm import contamination, language, licences, repeats, tables
 from tests.llm.test_texts import prose, table
 
@@ -86,3 +89,17 @@ def test_repeats_with_one_passage_nearly_everywhere(spark):
     # a neighbouring byte that happens to be the same in two texts belongs to the passage too
     assert all(n >= 420 and runs == 1 for doc, (n, runs) in found.items() if doc < 1500)
     assert all(found[doc] == (0, 0) for doc in range(1500, 1510))
+
+
+def test_every_labelled_text_shapes_the_language_model(spark):
+    # each text has a pair of letters of its own, so one that is left out leaves no trace in the profile
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    pairs = [a + b for a in letters[:12] for b in letters[12:]]
+    rows = [(f"{p} " * 9, "aa") for p in pairs] + [("12 " + p[::-1] * 9, "bb") for p in pairs[:7]]
+    docs = spark.createDataFrame([*rows, *rows[:50]], "text string, lang string")
+    model = language.train(docs, per_language=10)
+    for lang in ("aa", "bb"):
+        texts = [t for t, label in rows if label == lang]
+        usual = language._frequencies(pa.array(texts)).mean(0)
+        rarity = np.log(usual + 1e-6)
+        np.testing.assert_allclose(model.profiles[lang], rarity - usual @ rarity, atol=0.01)
