@@ -37,7 +37,7 @@ UNDETERMINED = "und"
 #: Letter sequences are hashed to so many features.
 FEATURES = 4096
 #: Texts of each language in one group, on average. More texts make more groups.
-ROWS_PER_LANGUAGE = 500
+ROWS_PER_LANGUAGE = 150
 #: Fitted numbers are added up as integers of this fraction, so that their order doesn't matter.
 FRACTION = 1 << 24
 #: Short texts say little about how well they fit a language. They count as if they had so many
@@ -112,7 +112,7 @@ def _dealt(rows: DataFrame, counts: dict[str, int], per_language: int) -> DataFr
     Texts move between tasks once. Those with very many copies are reduced to one before, so that
     no task gets all copies; there are fewer than 1,000 of them."""
     groups = -(-sum(counts.values()) // (per_language * len(counts)))
-    strides = {language: min(groups, -(-5 * n // per_language)) for language, n in counts.items()}
+    strides = {language: min(groups, -(-2 * n // per_language)) for language, n in counts.items()}
     stride = F.create_map(*(F.lit(v) for pair in strides.items() for v in pair))[F.col("lang")]
     marked = rows.withColumn("mark", F.xxhash64("text"))
     copies = marked.groupBy("mark").count()
