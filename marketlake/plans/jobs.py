@@ -39,7 +39,7 @@ def build_bronze(
 ) -> DataFrame:
     """Load the raw CSV exports into bronze unchanged, one Parquet table per export, and
     report their row counts. Types are declared unless `infer` is set. Large files are split
-    across tasks only for `single_line_tables`, whose texts hold no line breaks."""
+    across tasks, after an extra pass unless `single_line_tables` says that no text holds a line break."""
     raw = read_raw_exports(spark, raw_root, manifest, infer=infer, single_line_tables=single_line_tables)
     run_id = write_layer(raw, lake_root, BRONZE)
     return layer_report(spark, lake_root, BRONZE, raw.keys(), run_id)
