@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: The columns with the state and city of each table.
@@ -18,15 +18,32 @@ PLACES = {
 }
 
 
-def _plain(city: str) -> str:
-    decomposed = unicodedata.normalize("NFD", " ".join(city.split()).lower())
-    return "".join(c for c in decomposed if not unicodedata.category(c).startswith("M"))
+#: What Unicode counts as white space.
+_SPACE = r"[\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 
-def _names(cities: pa.Array) -> pa.Array:
-    """What all spellings of a city share, and the spelling without white space at its ends."""
-    texts = cities.to_pylist()
-    return pa.StructArray.from_arrays([pa.array(map(_plain, texts), pa.string()), pa.array([t.strip() for t in texts], pa.string())], ["plain", "trimmed"])
+@cache
+def _accents() -> tuple[str, str]:
+    """Letters with accents and the same letters without, then the accents that stand alone."""
+    letters, marks = {}, []
+    for c in map(chr, range(128, sys.maxunicode + 1)):
+        if unicodedata.category(c).startswith("M"):
+            marks.append(c)
+        elif unicodedata.decomposition(c)[:1] not in ("", "<"):
+            base = "".join(d for d in unicodedata.normalize("NFD", c) if not unicodedata.category(d).startswith("M"))
+            if len(base) == 1:
+                letters[c] = base
+    return "".join([*letters, *marks]), "".join(letters.values())
+
+
+def _trimmed(city: Column) -> Column:
+    return F.regexp_replace(city, rf"\A{_SPACE}|{_SPACE}\z", "")
+
+
+def _plain(city: Column) -> Column:
+    """What all spellings of a city share."""
+    accented, bare = _accents()
+    return F.translate(F.lower(F.regexp_replace(_trimmed(city), _SPACE, " ")), accented, bare)
 
 
 def city_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,11 +53,10 @@ def city_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
     name is the most frequent spelling, white space at both ends aside; ties go to the smallest.
     Rows without a city are left out. Misspelt letters are not mended.
 
-    Rows are counted per spelling first. So a city with very many rows costs no more than others, and
-    Spark, which has no Unicode decomposition, hands Python only the distinct spellings."""
+    Rows are counted per spelling first, so a city with very many rows costs no more than others."""
     pairs = [tables[name].select(F.upper(state).alias("state"), F.col(city).alias("city")) for name, (state, city) in PLACES.items()]
     counts = reduce(DataFrame.unionAll, pairs).where("city is not null").groupBy("state", "city").agg(F.count(F.lit(1)).alias("n_rows"))
-    named = counts.select("*", F.arrow_udf(_names, "plain string, trimmed string")("city").alias("name")).select("state", "city", "n_rows", "name.*")
+    named = counts.select("*", _plain(F.col("city")).alias("plain"), _trimmed(F.col("city")).alias("trimmed"))
     own = F.sum("n_rows").over(Window.partitionBy("state", "plain", "trimmed"))
     best = F.min(F.struct((-F.col("own")).alias("n"), "trimmed")).over(Window.partitionBy("state", "plain"))
     return named.withColumn("own", own).select("state", "city", best["trimmed"].alias("standard_city"), "n_rows")
