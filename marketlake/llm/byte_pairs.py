@@ -27,7 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Pre-tokens that a worker remembers at most; then it starts anew.
 REMEMBERED = 300_000
-SLICE_BYTES = 4 << 20
+#: Bytes of text cut at a time. A worker keeps the memory that the pieces of one slice took.
+SLICE_BYTES = 1 << 20
 _NONE = 1 << 30
 
 

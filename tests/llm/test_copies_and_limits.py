@@ -5,7 +5,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlake.llm import contamination, language, licences, repeats, tables
 from tests.llm.test_texts import prose, table
 
@@ -103,3 +105,18 @@ def test_every_labelled_text_shapes_the_language_model(spark):
         usual = language._frequencies(pa.array(texts)).mean(0)
         rarity = np.log(usual + 1e-6)
         np.testing.assert_allclose(model.profiles[lang], rarity - usual @ rarity, atol=0.01)
+
+
+def test_the_pipeline_hands_long_texts_to_python_in_small_batches(spark, tmp_path, monkeypatch):
+    texts = spark.range(100).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), F.lit(33_000)).alias("text"))
+    texts.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(spark, docs, root):
+        return docs.mapInArrow(lambda batches: (pa.record_batch([pa.array([b.num_rows])], names=["n"]) for b in batches), "n long")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    found = [row.n for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(found) == 100 and max(found) <= 30
+    assert spark.conf.get(setting) == before
